@@ -99,23 +99,23 @@ def out_of_fold_mean(
         train.where(nonnull).groupBy(*keys, fold)
         .agg(F.sum(y).alias("_s"), F.count(y).alias("_c"))
     )
-    totals = per_fold.groupBy(*keys).agg(F.sum("_s").alias("_S"), F.sum("_c").alias("_C"))
+    totals = per_fold.groupBy(*keys).agg(F.sum("_s").alias("_tot_s"), F.sum("_c").alias("_tot_c"))
     fold_tot = train.groupBy(fold).agg(F.sum(y).alias("_fs"), F.count(y).alias("_fc"))
-    grand = fold_tot.agg(F.sum("_fs").alias("_GS"), F.sum("_fc").alias("_GC"))
+    grand = fold_tot.agg(F.sum("_fs").alias("_grand_s"), F.sum("_fc").alias("_grand_c"))
     # Per (fold) global fallback: up to NFOLDS rows plus a null-fold row.
     fold_glob = fold_tot.crossJoin(grand).select(
         F.col(fold).alias("_gf"),
-        ((F.col("_GS") - F.col("_fs")) / (F.col("_GC") - F.col("_fc"))).alias("_gout"),
+        ((F.col("_grand_s") - F.col("_fs")) / (F.col("_grand_c") - F.col("_fc"))).alias("_gout"),
     )
-    grand_mean = grand.select((F.col("_GS") / F.col("_GC")).alias("_gall"))
+    grand_mean = grand.select((F.col("_grand_s") / F.col("_grand_c")).alias("_gall"))
     oof = per_fold.join(totals, keys).select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col(fold).alias("_of"),
-        F.when(F.col("_C") - F.col("_c") > 0, (F.col("_S") - F.col("_s")) / (F.col("_C") - F.col("_c"))).alias("_oof"),
+        F.when(F.col("_tot_c") - F.col("_c") > 0, (F.col("_tot_s") - F.col("_s")) / (F.col("_tot_c") - F.col("_c"))).alias("_oof"),
     )
     full = totals.select(
         *[F.col(k).alias(f"_t_{k}") for k in keys],
-        F.when(F.col("_C") > 0, F.col("_S") / F.col("_C")).alias("_full"),
+        F.when(F.col("_tot_c") > 0, F.col("_tot_s") / F.col("_tot_c")).alias("_full"),
     )
     cond_o = F.col(fold) == F.col("_of")
     cond_t = F.lit(True)

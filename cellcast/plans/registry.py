@@ -18,3 +18,34 @@ ORACLES = {
     "time_bin": (spacetime.time_bin, spacetime.TIME_BIN_SQL),
     "spatial_extent": (spacetime.spatial_extent, spacetime.SPATIAL_EXTENT_SQL),
 }
+
+from cellcast.plans import profiles
+
+ORACLES.update({
+    "cell_daily_demand": (profiles.cell_daily_demand, profiles.CELL_DAILY_DEMAND_SQL),
+    "weekday_hour_profile": (profiles.weekday_hour_profile, profiles.WEEKDAY_HOUR_PROFILE_SQL),
+    "demand_by_time_bin": (profiles.demand_by_time_bin, profiles.DEMAND_BY_TIME_BIN_SQL),
+    "road_weather_demand": (profiles.road_weather_demand, profiles.ROAD_WEATHER_DEMAND_SQL),
+    "cell_target_stats": (profiles.cell_target_stats, profiles.CELL_TARGET_STATS_SQL),
+    "global_target_stats": (profiles.global_target_stats, profiles.GLOBAL_TARGET_STATS_SQL),
+    "cell_hour_profile": (profiles.cell_hour_profile, profiles.CELL_HOUR_PROFILE_SQL),
+    "cell_hour_peak": (profiles.cell_hour_peak, profiles.CELL_HOUR_PEAK_SQL),
+    "unseen_test_cells": (profiles.unseen_test_cells, profiles.UNSEEN_TEST_CELLS_SQL),
+    "target_encode": (profiles.target_encode, profiles.TARGET_ENCODE_SQL),
+    "target_encode_composite": (profiles.target_encode_composite, profiles.TARGET_ENCODE_COMPOSITE_SQL),
+    "oof_target_encode": (profiles.oof_target_encode, profiles.OOF_TARGET_ENCODE_SQL),
+    "oof_category_encode": (profiles.oof_category_encode, profiles.OOF_CATEGORY_ENCODE_SQL),
+})
+
+from cellcast.plans import baselines
+
+ORACLES.update({
+    "kfold_assign": (baselines.kfold_assign, baselines.KFOLD_ASSIGN_SQL),
+    "r2_by_fold": (baselines.r2_by_fold, baselines.R2_BY_FOLD_SQL),
+    "r2_overall": (baselines.r2_overall, baselines.R2_OVERALL_SQL),
+    "scaled_score": (baselines.scaled_score, baselines.SCALED_SCORE_SQL),
+    "fold_average": (baselines.fold_average, baselines.FOLD_AVERAGE_SQL),
+    "weighted_blend": (baselines.weighted_blend, baselines.WEIGHTED_BLEND_SQL),
+    "cell_hour_baseline_forecast": (baselines.cell_hour_baseline_forecast, baselines.CELL_HOUR_BASELINE_FORECAST_SQL),
+    "forecast_error_by_cell": (baselines.forecast_error_by_cell, baselines.FORECAST_ERROR_BY_CELL_SQL),
+})
