@@ -49,3 +49,25 @@ ORACLES.update({
     "cell_hour_baseline_forecast": (baselines.cell_hour_baseline_forecast, baselines.CELL_HOUR_BASELINE_FORECAST_SQL),
     "forecast_error_by_cell": (baselines.forecast_error_by_cell, baselines.FORECAST_ERROR_BY_CELL_SQL),
 })
+
+from cellcast.plans import history
+
+ORACLES.update({
+    "lag_features": (history.lag_features, history.LAG_FEATURES_SQL),
+    "daily_lag_features": (history.daily_lag_features, history.DAILY_LAG_FEATURES_SQL),
+    "previous_observation_lags": (history.previous_observation_lags, history.PREVIOUS_OBSERVATION_LAGS_SQL),
+    "rolling_means": (history.rolling_means, history.ROLLING_MEANS_SQL),
+    "slot_rolling_stats": (history.slot_rolling_stats, history.SLOT_ROLLING_STATS_SQL),
+})
+
+from cellcast.plans import observations, submissions
+
+ORACLES.update({
+    "observation_validate": (observations.observation_validate, observations.OBSERVATION_VALIDATE_SQL),
+    "observation_dedupe": (observations.observation_dedupe, observations.OBSERVATION_DEDUPE_SQL),
+    "observation_upsert": (observations.observation_upsert, observations.OBSERVATION_UPSERT_SQL),
+    "clip_predictions": (submissions.clip_predictions, submissions.CLIP_PREDICTIONS_SQL),
+    "align_to_template": (submissions.align_to_template, submissions.ALIGN_TO_TEMPLATE_SQL),
+    "submission_qa": (submissions.submission_qa, submissions.SUBMISSION_QA_SQL),
+    "prediction_export": (submissions.prediction_export, submissions.PREDICTION_EXPORT_SQL),
+})
