@@ -71,3 +71,14 @@ ORACLES.update({
     "submission_qa": (submissions.submission_qa, submissions.SUBMISSION_QA_SQL),
     "prediction_export": (submissions.prediction_export, submissions.PREDICTION_EXPORT_SQL),
 })
+
+from cellcast.streaming import jobs as stream_jobs
+
+ORACLES.update({
+    "feed_ingest_stream": (stream_jobs.feed_ingest_stream, stream_jobs.FEED_INGEST_STREAM_SQL),
+    "stream_cell_hour_profile": (stream_jobs.stream_cell_hour_profile, stream_jobs.STREAM_CELL_HOUR_PROFILE_SQL),
+    "stream_hourly_cell_demand": (stream_jobs.stream_hourly_cell_demand, stream_jobs.STREAM_HOURLY_CELL_DEMAND_SQL),
+    "stream_late_rows": (stream_jobs.stream_late_rows, stream_jobs.STREAM_LATE_ROWS_SQL),
+    "stream_baseline_scoring": (stream_jobs.stream_baseline_scoring, stream_jobs.STREAM_BASELINE_SCORING_SQL),
+    "incremental_cell_stats": (stream_jobs.incremental_cell_stats, stream_jobs.INCREMENTAL_CELL_STATS_SQL),
+})
