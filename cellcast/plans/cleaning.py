@@ -249,3 +249,82 @@ def unstack_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_observation_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits with a fixed schema, exact NA tokens turned into nulls."""
     return read_raw_observations(spark, data_dir)
+
+
+def _sql_number(x: str) -> str:
+    from cellcast.functions.text import ASCII_SPACE, INFINITY_PATTERN, NUMBER_PATTERN
+
+    t = f"regexp_replace({x}, '^{ASCII_SPACE}+|{ASCII_SPACE}+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) "
+        f"WHEN regexp_matches(lower({t}), '{INFINITY_PATTERN}') AND starts_with(lower({t}), '-') THEN '-inf'::DOUBLE "
+        f"WHEN regexp_matches(lower({t}), '{INFINITY_PATTERN}') THEN 'inf'::DOUBLE END"
+    )
+
+
+NUMERIC_COERCE_SQL = f"SELECT split, Index, {_sql_number('Temperature')} AS Temperature FROM ({SQL_ROWS}) r"
+
+MEDIAN_IMPUTE_SQL = f"""
+WITH n AS ({NUMERIC_COERCE_SQL}), m AS (SELECT median(Temperature) AS m FROM n WHERE split = 'train')
+SELECT split, Index, coalesce(Temperature, m) AS Temperature, Temperature IS NULL AND m IS NOT NULL AS filled FROM n, m
+"""
+
+
+def _sql_profile(table: str, cols: list[tuple[str, bool]]) -> str:
+    casts = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c, _ in cols)
+    text = ", ".join(f"'{c}'" for c, is_text in cols if is_text)
+    return f"""
+SELECT '{table}' AS tbl, name AS col, value, {len(cols)} AS ncols, name IN ({text}) AS is_text FROM (
+  UNPIVOT (SELECT {casts} FROM {table}) ON COLUMNS(*) INTO NAME name VALUE value) u
+"""
+
+
+def _column_profile_sql() -> str:
+    from cellcast.sources.observations import TEST_SCHEMA, TRAIN_SCHEMA
+
+    def cols(schema):
+        return [(f.name, f.dataType.simpleString() == "string") for f in schema.fields]
+
+    def unpivot(table, schema):
+        # UNPIVOT drops nulls, so nulls are counted from the table itself.
+        return _sql_profile(table, cols(schema))
+
+    def nulls(table, schema):
+        parts = [f"SELECT '{table}' AS tbl, '{c}' AS col, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM {table}" for c, _ in cols(schema)]
+        return " UNION ALL ".join(parts)
+
+    return f"""
+WITH l AS ({unpivot('demand_train', TRAIN_SCHEMA)} UNION ALL {unpivot('demand_test', TEST_SCHEMA)}),
+nn AS ({nulls('demand_train', TRAIN_SCHEMA)} UNION ALL {nulls('demand_test', TEST_SCHEMA)}),
+nc AS (SELECT 'demand_train' AS tbl, {len(TRAIN_SCHEMA.fields)} AS ncols UNION ALL SELECT 'demand_test', {len(TEST_SCHEMA.fields)}),
+c AS (SELECT tbl, col, is_text, value, count(*) AS n FROM l GROUP BY ALL),
+d AS (SELECT tbl, col, count(*) AS distinct_values FROM c GROUP BY ALL),
+t AS (SELECT tbl, col, list(value ORDER BY n DESC, value COLLATE "C") AS top FROM (
+        SELECT *, row_number() OVER (PARTITION BY tbl, col ORDER BY n DESC, value COLLATE "C") AS rn FROM c WHERE is_text)
+      WHERE rn <= 5 GROUP BY ALL)
+SELECT nn.tbl AS "table", nn.col AS "column", nn.rows, CAST(nc.ncols AS INT) AS columns, nn.nulls,
+  coalesce(d.distinct_values, 0) AS "distinct", t.top AS top_values
+FROM nn JOIN nc USING (tbl) LEFT JOIN d USING (tbl, col) LEFT JOIN t USING (tbl, col)
+"""
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+UNSTACK_SPLITS_SQL = STACK_SPLITS_SQL
+
+
+def _raw_read_sql() -> str:
+    from cellcast.functions.text import NA_TOKENS
+    from cellcast.sources.observations import OBSERVATION_FIELDS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    cols = []
+    for f in OBSERVATION_FIELDS:
+        if f.dataType.simpleString() == "string":
+            cols.append(f"CASE WHEN {f.name} IN ({tokens}) THEN NULL ELSE {f.name} END AS {f.name}")
+        else:
+            cols.append(f.name)
+    return f"SELECT {', '.join(cols)}, split FROM ({SQL_ROWS}) r"
+
+
+RAW_OBSERVATION_READ_SQL = _raw_read_sql()

@@ -82,3 +82,14 @@ ORACLES.update({
     "stream_baseline_scoring": (stream_jobs.stream_baseline_scoring, stream_jobs.STREAM_BASELINE_SCORING_SQL),
     "incremental_cell_stats": (stream_jobs.incremental_cell_stats, stream_jobs.INCREMENTAL_CELL_STATS_SQL),
 })
+
+from cellcast.plans import features
+
+ORACLES.update({
+    "numeric_coerce": (cleaning.numeric_coerce, cleaning.NUMERIC_COERCE_SQL),
+    "median_impute": (cleaning.median_impute, cleaning.MEDIAN_IMPUTE_SQL),
+    "column_profile": (cleaning.column_profile, cleaning.COLUMN_PROFILE_SQL),
+    "unstack_splits": (cleaning.unstack_splits_job, cleaning.UNSTACK_SPLITS_SQL),
+    "raw_observation_read": (cleaning.raw_observation_read, cleaning.RAW_OBSERVATION_READ_SQL),
+    "fitted_state_save": (features.fitted_state_save, features.FITTED_STATE_SAVE_SQL),
+})
