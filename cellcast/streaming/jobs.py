@@ -19,7 +19,7 @@ from cellcast.plans.common import with_clock
 from cellcast.plans.observations import dedupe_observations
 from cellcast.session import new_work_dir
 from cellcast.sources.observations import read_train
-from cellcast.sources.store import SnapshotTable
+from cellcast.sources.store import SnapshotTable, path_exists
 from cellcast.streaming.feed import (
     deduplicated,
     feed_path,
@@ -45,10 +45,9 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
-    except Exception:  # no batch written yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
 
 
 def merge_snapshot(table: SnapshotTable, batch_id: int, delta: DataFrame, merge: Callable[[DataFrame], DataFrame],
