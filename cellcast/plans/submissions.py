@@ -97,22 +97,25 @@ SELECT run, "check", observed = expected AS passed, CAST(observed AS BIGINT) AS
 """
 
 
-def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str) -> DataFrame:
-    """Check an aligned (position, Index, demand) table and write one ordered CSV.
-
-    Raises ChecksFailed (writing nothing) when a check fails.  Returns the
-    check report.
+def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str,
+                          single_file: bool = True) -> DataFrame:
+    """Check an aligned (position, Index, demand) table and write an ordered CSV.
+
+    The sort is distributed (range partitioning); ``single_file`` then funnels
+    the ordered partitions through one writer task to produce one file, as a
+    prediction file requires.  With ``single_file=False`` the part files are
+    written in parallel and their names follow position order.  Raises
+    ChecksFailed (writing nothing) when a check fails.  Returns the report.
     """
     out = aligned.select("position", "Index", "demand")
     report = output_checks(out, template, [c for c in out.columns if c != "position"]).cache()
     failed = report.where(~F.col("passed")).collect()
     if failed:
         raise ChecksFailed("output checks failed: " + ", ".join(f"{r.check}={r.observed}" for r in failed))
-    # One ordered file: a global sort, then a single writer task.
-    (
-        out.orderBy("position").select("Index", "demand").coalesce(1)
-        .write.mode("overwrite").option("header", True).csv(out_path)
-    )
+    ordered = out.orderBy("position").select("Index", "demand")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").option("header", True).csv(out_path)
     return report
 
 
