@@ -100,8 +100,10 @@ def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
         folds.join(fold_tot, "fold", "left").crossJoin(grand)
         .select("fold", ((F.col("gs") - F.coalesce("fs", F.lit(0.0))) / (F.col("gc") - F.coalesce("fc", F.lit(0)))).alias("g_k"))
     )
+    # Each key once per fold k (a fixed NFOLDS copies), then its sums without k.
     per_key = (
-        totals.crossJoin(F.broadcast(glob))
+        totals.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(NFOLDS))))
+        .join(F.broadcast(glob), "fold")
         .join(per_fold, ["geohash", "hour", "fold"], "left")
         .select(
             "geohash", "hour",

@@ -55,17 +55,16 @@ def submission_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = subs.groupBy("run", "Index").agg(F.count(F.lit(1)).alias("n"))
     tkeys = tmpl.select("Index").distinct().withColumn("_in_t", F.lit(True))
-    runs = subs.select("run").distinct()
-    # Template keys per run: absent (0 rows) or repeated (more than 1).
-    cover = runs.crossJoin(tkeys).join(counts, ["run", "Index"], "left").groupBy("run").agg(
-        F.count_if(F.col("n").isNull()).alias("absent"),
-        F.count_if(F.col("n") > 1).alias("repeated"),
-    )
-    extra = counts.join(tkeys, "Index", "left").where(F.col("_in_t").isNull()).groupBy("run").agg(
-        F.sum("n").alias("extra")
-    )
-    s = per_run.join(cover, "run").join(extra, "run", "left").crossJoin(n_t)
-    misalign = F.col("absent") + F.col("repeated") + F.coalesce(F.col("extra"), F.lit(0))
+    n_keys = tkeys.agg(F.count(F.lit(1)).alias("n_keys"))
+    # Template keys a run holds once or more; absent = template keys - held.
+    matched = counts.join(tkeys, "Index", "left")
+    cover = matched.groupBy("run").agg(
+        F.count_if(F.col("_in_t").isNotNull()).alias("held"),
+        F.count_if(F.col("_in_t").isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col("_in_t").isNull(), F.col("n"))), F.lit(0)).alias("extra"),
+    ).crossJoin(F.broadcast(n_keys)).withColumn("absent", F.col("n_keys") - F.col("held"))
+    s = per_run.join(cover, "run").crossJoin(F.broadcast(n_t))
+    misalign = F.col("absent") + F.col("repeated") + F.col("extra")
     out = s.select(
         "run",
         F.explode(F.array(

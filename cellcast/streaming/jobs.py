@@ -142,9 +142,11 @@ def stream_hourly_cell_demand(spark: SparkSession, data_dir: str, work_dir: str
     """On-time feed demand per cell in one-hour event-time windows.
 
     A message is on time when it arrives at most six hours after its event;
-    per Index only the newest on-time version counts.  A window is marked
-    closed (``closed_batch``) in the first batch whose newest arrival is six
-    hours past the window's end: no on-time message can still change it.
+    per Index only the newest on-time version counts, so the result does not
+    depend on how messages fall into micro-batches.  The stored window table
+    also records ``closed_batch``, the first batch whose event-time watermark
+    (newest event hour seen, minus six hours) passed the window's end: the
+    batch in which the window is emitted as final.
     """
     work = work_dir or new_work_dir(spark, "stream_hourly_cell_demand")
     msgs = _versioned_messages(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
