@@ -36,26 +36,34 @@ def latest_version_deltas(messages: DataFrame, value_cols: dict[str, str], with_
     with ``with_base`` also ``has_base`` and ``base_<col>`` for each value.
     """
     names = list(value_cols)
+    out_cols = ["Index", "weight", *names]
+    base_cols = [f"base_{n}" for n in names]
+
+    def clean(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch["received_us"] = batch["received_at"].astype("int64") // 1000
-        newest = batch.sort_values(["received_us", "msg_id"]).iloc[-1]
-        cand = (int(newest["received_us"]), int(newest["msg_id"]))
-        out = []
+        best, best_row = None, None
+        for pdf in pdfs:
+            rec = pdf["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
+            mid = pdf["msg_id"].to_numpy()
+            for j in range(len(pdf)):
+                cand = (int(rec[j]), int(mid[j]))
+                if best is None or cand > best:
+                    best, best_row = cand, (pdf, j)
+        pdf, j = best_row
+        rows = []
         if state.exists:
             cur = state.get
-            if (cur[0], cur[1]) >= cand:
+            if (cur[0], cur[1]) >= best:
                 return
-            out.append(dict(zip(names, cur[2:]), weight=-1))
-        elif with_base and bool(newest["has_base"]):
-            out.append({n: newest[f"base_{n}"] for n in names} | {"weight": -1})
-        values = [None if pd.isna(newest[n]) else newest[n] for n in names]
-        state.update((cand[0], cand[1], *values))
-        out.append(dict(zip(names, values), weight=1))
-        df = pd.DataFrame(out)
-        df.insert(0, "Index", key[0])
-        yield df[["Index", "weight", *names]]
+            rows.append((key[0], -1, *cur[2:]))
+        elif with_base and bool(pdf["has_base"].iat[j]):
+            rows.append((key[0], -1, *[clean(pdf[c].iat[j]) for c in base_cols]))
+        values = [clean(pdf[n].iat[j]) for n in names]
+        state.update((best[0], best[1], *values))
+        rows.append((key[0], 1, *values))
+        yield pd.DataFrame.from_records(rows, columns=out_cols)
 
     return messages.groupBy("Index").applyInPandasWithState(
         step, _delta_schema(value_cols), _state_schema(value_cols), "append", GroupStateTimeout.NoTimeout
