@@ -26,6 +26,26 @@ def is_decodable(geohash: Column) -> Column:
     return F.coalesce(F.lower(geohash).rlike(VALID_PATTERN), F.lit(False))
 
 
+SHORT_HASH = 12
+
+
+def _short_fractions(g: Column) -> tuple[Column, Column]:
+    """(lon fraction, lat fraction) of a hash of at most SHORT_HASH characters."""
+    lon, lat = F.lit(0.0), F.lit(0.0)
+    lon_bits = lat_bits = 0
+    for p in range(SHORT_HASH):
+        v = F.instr(F.lit(ALPHABET), F.substring(g, p + 1, 1)) - 1
+        three = _bit(v, 4) * 4 + _bit(v, 2) * 2 + _bit(v, 0)
+        two = _bit(v, 3) * 2 + _bit(v, 1)
+        if p % 2 == 0:
+            lon_bits, lat_bits = lon_bits + 3, lat_bits + 2
+            lon, lat = lon + three * 2.0 ** -lon_bits, lat + two * 2.0 ** -lat_bits
+        else:
+            lon_bits, lat_bits = lon_bits + 2, lat_bits + 3
+            lon, lat = lon + two * 2.0 ** -lon_bits, lat + three * 2.0 ** -lat_bits
+    return lon, lat
+
+
 def decode_geohash(geohash: Column) -> Column:
     """Struct(latitude, longitude, lat_err, lon_err); all null when invalid.
 
@@ -33,6 +53,7 @@ def decode_geohash(geohash: Column) -> Column:
     the hash invalid.  Upper and lower case decode alike.
     """
     g = F.lower(geohash)
+    lon_frac, lat_frac = _short_fractions(g)
     digits = F.transform(F.split(g, ""), lambda ch: F.instr(F.lit(ALPHABET), ch) - 1)
 
     def step(acc, v):
@@ -55,10 +76,13 @@ def decode_geohash(geohash: Column) -> Column:
     lon_err = F.lit(180.0) / F.pow(F.lit(2.0), F.floor((nbits + 1) / 2))
     lat_err = F.lit(90.0) / F.pow(F.lit(2.0), F.floor(nbits / 2))
     ok = is_decodable(geohash)
+    short = F.length(g) <= SHORT_HASH
     null = F.lit(None).cast("double")
+    lat = F.when(short, lat_frac * 180.0 + lat_err - 90.0).otherwise((acc["lat"] * 2 + 1) * lat_err - 90.0)
+    lon = F.when(short, lon_frac * 360.0 + lon_err - 180.0).otherwise((acc["lon"] * 2 + 1) * lon_err - 180.0)
     return F.struct(
-        F.when(ok, (acc["lat"] * 2 + 1) * lat_err - 90.0).otherwise(null).alias("latitude"),
-        F.when(ok, (acc["lon"] * 2 + 1) * lon_err - 180.0).otherwise(null).alias("longitude"),
+        F.when(ok, lat).otherwise(null).alias("latitude"),
+        F.when(ok, lon).otherwise(null).alias("longitude"),
         F.when(ok, lat_err).otherwise(null).alias("lat_err"),
         F.when(ok, lon_err).otherwise(null).alias("lon_err"),
     )

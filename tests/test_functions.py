@@ -92,3 +92,30 @@ def test_cyclical(spark):
     rows = df.select(s.alias("s"), c.alias("c")).collect()
     assert rows[0].s == pytest.approx(1.0) and rows[0].c == pytest.approx(0.0, abs=1e-12)
     assert rows[1].s is None and rows[1].c is None
+
+
+def test_long_and_short_geohash_paths_agree(spark):
+    import random
+
+    from cellcast.functions.geohash import ALPHABET
+
+    rnd = random.Random(5)
+    hashes = ["".join(rnd.choice(ALPHABET) for _ in range(n)) for n in list(range(1, 16)) * 6]
+    rows = _one_col(spark, hashes, decode_geohash)
+    for h, r in zip(hashes, rows):
+        lat_lo, lat_hi, lon_lo, lon_hi = -90.0, 90.0, -180.0, 180.0
+        even = True
+        for ch in h:
+            v = ALPHABET.index(ch)
+            for mask in (16, 8, 4, 2, 1):
+                if even:
+                    mid = (lon_lo + lon_hi) / 2
+                    lon_lo, lon_hi = (mid, lon_hi) if v & mask else (lon_lo, mid)
+                else:
+                    mid = (lat_lo + lat_hi) / 2
+                    lat_lo, lat_hi = (mid, lat_hi) if v & mask else (lat_lo, mid)
+                even = not even
+        assert r.latitude == pytest.approx((lat_lo + lat_hi) / 2, abs=1e-12)
+        assert r.longitude == pytest.approx((lon_lo + lon_hi) / 2, abs=1e-12)
+        assert r.lat_err == pytest.approx((lat_hi - lat_lo) / 2)
+        assert r.lon_err == pytest.approx((lon_hi - lon_lo) / 2)
