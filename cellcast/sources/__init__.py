@@ -7,6 +7,7 @@ from cellcast.sources.observations import (
     TEMPLATE_SCHEMA,
     TEST_SCHEMA,
     TRAIN_SCHEMA,
+    read_csv_table,
     read_feed,
     read_raw_observations,
     read_submissions,
@@ -26,6 +27,7 @@ __all__ = [
     "TEMPLATE_SCHEMA",
     "TEST_SCHEMA",
     "TRAIN_SCHEMA",
+    "read_csv_table",
     "read_feed",
     "read_raw_observations",
     "read_submissions",

@@ -104,3 +104,19 @@ def read_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         [null_na_tokens(F.col(c)).alias(c) if c in text_cols else F.col(c) for c in rows.columns]
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV file or folder and conform it to ``schema``.
+
+    Every field is read as text; exact NA tokens become null and the rest is
+    cast to the schema's types (an uncastable value becomes null).  Raises
+    ValueError when a required column is missing from the header.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks required columns {missing}")
+    return raw.select([
+        null_na_tokens(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
