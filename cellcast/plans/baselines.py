@@ -16,7 +16,7 @@ from cellcast.operators.checks import clip_unit
 from cellcast.operators.folds import NFOLDS, fold_of
 from cellcast.operators.metrics import r2_table
 from cellcast.operators.versions import current_versions
-from cellcast.plans.common import SQL_ROWS, sql_hour, with_clock
+from cellcast.plans.common import sql_hour, with_clock
 from cellcast.plans.profiles import SQL_FOLD, Y
 from cellcast.sources.observations import read_feed, read_test, read_train
 
