@@ -166,12 +166,19 @@ CROSS JOIN g
 """
 
 
-def cell_hour_baseline(rows: DataFrame, train: DataFrame, clip: bool = True) -> DataFrame:
-    """Attach ``baseline`` (cell-hour train mean, else global) and ``fallback``."""
-    prof = ts.cell_hour_profile(train).where(F.col("mean").isNotNull()).select(
-        F.col("geohash").alias("_g"), F.col("hour").alias("_h"), F.col("mean").alias("_m")
-    )
-    g = ts.global_stats(train).select(F.col("mean").alias("_gm"))
+def cell_hour_baseline(rows: DataFrame, train: DataFrame, clip: bool = True,
+                       profile: DataFrame | None = None, overall: DataFrame | None = None) -> DataFrame:
+    """Attach ``baseline`` (cell-hour train mean, else global) and ``fallback``.
+
+    ``profile`` (geohash, hour, mean) and ``overall`` (mean) may be passed
+    precomputed, e.g. stored tables; by default they come from ``train``.
+    """
+    if profile is None:
+        profile = ts.cell_hour_profile(train).where(F.col("mean").isNotNull())
+    if overall is None:
+        overall = ts.global_stats(train)
+    prof = profile.select(F.col("geohash").alias("_g"), F.col("hour").alias("_h"), F.col("mean").alias("_m"))
+    g = overall.select(F.col("mean").alias("_gm"))
     out = rows.join(prof, (rows["geohash"] == prof["_g"]) & (rows["hour"] == prof["_h"]), "left").crossJoin(F.broadcast(g))
     value = F.coalesce("_m", "_gm")
     return out.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.operators import target_stats as ts
+from cellcast.operators.target_stats import cell_hour_profile, global_stats
 from cellcast.plans.baselines import cell_hour_baseline
 from cellcast.plans.common import with_clock
 from cellcast.plans.observations import dedupe_observations
@@ -50,6 +51,13 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
 
 
+def _stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A static input computed once per work folder and read back after."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merge_snapshot(table: SnapshotTable, batch_id: int, delta: DataFrame, merge: Callable[[DataFrame], DataFrame],
                    seed: DataFrame | None = None) -> None:
     """Fold one batch's delta into a snapshot table, once per batch id.
@@ -232,9 +240,14 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str, work_dir: str |
                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score each distinct message with the clipped train cell-hour baseline."""
     work = work_dir or new_work_dir(spark, "stream_baseline_scoring")
+    # The baseline is fitted once and stored; each micro-batch joins the
+    # stored table instead of re-aggregating the training rows.
     train = with_clock(read_train(spark, data_dir))
+    profile = _stored(spark, f"{work}/baseline_profile", lambda: cell_hour_profile(train).where(F.col("mean").isNotNull()))
+    overall = _stored(spark, f"{work}/baseline_global", lambda: global_stats(train))
     stream = with_event_time(deduplicated(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)))
-    scored = cell_hour_baseline(stream.select("msg_id", "Index", "geohash", "hour", "demand"), train)
+    scored = cell_hour_baseline(stream.select("msg_id", "Index", "geohash", "hour", "demand"), train,
+                                profile=profile, overall=overall)
     d = F.col("demand")
     out = scored.select(
         "msg_id", "Index", F.col("baseline").alias("prediction"),
@@ -258,10 +271,11 @@ def incremental_cell_stats(spark: SparkSession, data_dir: str, work_dir: str | N
     recomputation over the merged observations.
     """
     work = work_dir or new_work_dir(spark, "incremental_cell_stats")
-    base = dedupe_observations(read_train(spark, data_dir)).select(
+    # Stored once: the stream-static join then reads a table per batch.
+    base = _stored(spark, f"{work}/base_versions", lambda: dedupe_observations(read_train(spark, data_dir)).select(
         "Index", F.col("geohash").alias("base_geohash"), ts.target().alias("base_demand"),
         F.lit(True).alias("base_exists"),
-    )
+    ))
     stream = read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)
     d = F.col("demand")
     msgs = stream.select("Index", "received_at", "msg_id", "geohash", F.when(~F.isnan(d), d).alias("demand"))
