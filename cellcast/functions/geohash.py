@@ -46,14 +46,17 @@ def _short_fractions(g: Column) -> tuple[Column, Column]:
     return lon, lat
 
 
-def decode_geohash(geohash: Column) -> Column:
-    """Struct(latitude, longitude, lat_err, lon_err); all null when invalid.
+def _box(lat_frac: Column, lon_frac: Column, lat_err: Column, lon_err: Column) -> Column:
+    return F.struct(
+        (lat_frac * 180.0 + lat_err - 90.0).alias("latitude"),
+        (lon_frac * 360.0 + lon_err - 180.0).alias("longitude"),
+        lat_err.alias("lat_err"),
+        lon_err.alias("lon_err"),
+    )
 
-    No trimming: any character outside the alphabet, spaces included, makes
-    the hash invalid.  Upper and lower case decode alike.
-    """
-    g = F.lower(geohash)
-    lon_frac, lat_frac = _short_fractions(g)
+
+def _long_box(g: Column, lat_err: Column, lon_err: Column) -> Column:
+    """The box of a hash of any length, folding over its characters."""
     digits = F.transform(F.split(g, ""), lambda ch: F.instr(F.lit(ALPHABET), ch) - 1)
 
     def step(acc, v):
@@ -67,24 +70,33 @@ def decode_geohash(geohash: Column) -> Column:
             (acc["n"] + 1).alias("n"),
         )
 
-    acc = F.aggregate(
-        digits,
-        F.struct(F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat"), F.lit(0).alias("n")),
-        step,
-    )
+    def finish(acc):
+        # i / 2^n = (2i + 1) * err / (2R) - err / (2R); _box adds err back.
+        return _box(acc["lat"] * lat_err / 90.0, acc["lon"] * lon_err / 180.0, lat_err, lon_err)
+
+    init = F.struct(F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat"), F.lit(0).alias("n"))
+    return F.aggregate(digits, init, step, finish)
+
+
+def decode_geohash(geohash: Column) -> Column:
+    """Struct(latitude, longitude, lat_err, lon_err); all null when invalid.
+
+    No trimming: any character outside the alphabet, spaces included, makes
+    the hash invalid.  Upper and lower case decode alike.  Each case builds
+    the whole struct in its own branch, so the general fold runs only for
+    hashes longer than SHORT_HASH.
+    """
+    g = F.lower(geohash)
     nbits = F.length(g) * 5
     lon_err = F.lit(180.0) / F.pow(F.lit(2.0), F.floor((nbits + 1) / 2))
     lat_err = F.lit(90.0) / F.pow(F.lit(2.0), F.floor(nbits / 2))
-    ok = is_decodable(geohash)
-    short = F.length(g) <= SHORT_HASH
+    lon_frac, lat_frac = _short_fractions(g)
     null = F.lit(None).cast("double")
-    lat = F.when(short, lat_frac * 180.0 + lat_err - 90.0).otherwise((acc["lat"] * 2 + 1) * lat_err - 90.0)
-    lon = F.when(short, lon_frac * 360.0 + lon_err - 180.0).otherwise((acc["lon"] * 2 + 1) * lon_err - 180.0)
-    return F.struct(
-        F.when(ok, lat).otherwise(null).alias("latitude"),
-        F.when(ok, lon).otherwise(null).alias("longitude"),
-        F.when(ok, lat_err).otherwise(null).alias("lat_err"),
-        F.when(ok, lon_err).otherwise(null).alias("lon_err"),
+    invalid = F.struct(null.alias("latitude"), null.alias("longitude"), null.alias("lat_err"), null.alias("lon_err"))
+    return (
+        F.when(~is_decodable(geohash), invalid)
+        .when(F.length(g) <= SHORT_HASH, _box(lat_frac, lon_frac, lat_err, lon_err))
+        .otherwise(_long_box(g, lat_err, lon_err))
     )
 
 
