@@ -52,3 +52,16 @@ def test_feature_and_history_plans_stay_in_the_jvm(spark, data_root):
     for p in plans:
         assert not any(n in p for n in PYTHON_NODES)
         assert "SinglePartition" not in p
+
+
+def test_history_features_join_the_feature_table(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    train = observation_rows(spark, data_dir).where(F.col("split") == "train").drop("split")
+    test = observation_rows(spark, data_dir).where(F.col("split") == "test").drop("split", "demand")
+    tr, te, _ = features.build_features(spark, train, test, tempfile.mkdtemp(prefix="fh-"), with_history=True)
+    assert set(history.HISTORY_COLUMNS) <= set(te.columns)
+    assert tr.count() == train.count()
+    got = {r.Index: (r.lag_1, r.roll_7d) for r in te.select("Index", "lag_1", "roll_7d").collect()}
+    lag = {r.Index: r.lag_1 for r in history.lag_features(spark, data_dir).where("split = 'test'").collect()}
+    roll = {r.Index: r.roll_7d for r in history.rolling_means(spark, data_dir).where("split = 'test'").collect()}
+    assert got == {i: (lag[i], roll[i]) for i in got}
