@@ -24,6 +24,7 @@ from cellcast.sources.store import SnapshotTable, path_exists
 from cellcast.streaming.feed import (
     deduplicated,
     feed_path,
+    lag_micros,
     lag_seconds,
     read_feed_stream,
     rejection_reason,
@@ -31,8 +32,9 @@ from cellcast.streaming.feed import (
 )
 from cellcast.streaming.versions import latest_version_deltas
 
-ON_TIME_SECONDS = 6 * 3600
-VERY_LATE_SECONDS = 24 * 3600
+# Lateness limits in microseconds: compared exactly, not after rounding.
+ON_TIME_MICROS = 6 * 3600 * 1_000_000
+VERY_LATE_MICROS = 24 * 3600 * 1_000_000
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -158,8 +160,8 @@ def stream_hourly_cell_demand(spark: SparkSession, data_dir: str, work_dir: str
     """
     work = work_dir or new_work_dir(spark, "stream_hourly_cell_demand")
     msgs = _versioned_messages(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
-    lag = lag_seconds(F.col("received_at"), F.col("event_time"))
-    on_time = msgs.where(F.col("event_time").isNotNull() & (lag <= ON_TIME_SECONDS)).withColumn(
+    lag = lag_micros(F.col("received_at"), F.col("event_time"))
+    on_time = msgs.where(F.col("event_time").isNotNull() & (lag <= ON_TIME_MICROS)).withColumn(
         "window_start", F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_time")) / 3600) * 3600)
     )
     deltas = latest_version_deltas(
@@ -209,8 +211,8 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_dir or new_work_dir(spark, "stream_late_rows")
     stream = with_event_time(deduplicated(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)))
     timed = stream.where(F.col("event_time").isNotNull()).withColumn(
-        "lag", lag_seconds(F.col("received_at"), F.col("event_time"))
-    )
+        "lag_us", lag_micros(F.col("received_at"), F.col("event_time"))
+    ).withColumn("lag", lag_seconds(F.col("received_at"), F.col("event_time")))
     table = SnapshotTable(spark, f"{work}/late")
 
     def merge(df: DataFrame) -> DataFrame:
@@ -222,8 +224,8 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     def sink(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("day").agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("lag") > ON_TIME_SECONDS).alias("late"),
-            F.count_if(F.col("lag") > VERY_LATE_SECONDS).alias("very_late"),
+            F.count_if(F.col("lag_us") > ON_TIME_MICROS).alias("late"),
+            F.count_if(F.col("lag_us") > VERY_LATE_MICROS).alias("very_late"),
             F.max("lag").alias("max_lag_seconds"),
         )
         merge_snapshot(table, batch_id, delta, merge)
@@ -327,6 +329,7 @@ def _sql_timed(source: str) -> str:
     es = _sql_event_seconds()
     return f"""(SELECT *, {es} AS es,
       CAST(floor((epoch_us(received_at) - {es} * 1000000) / 1000000) AS BIGINT) AS lag,
+      epoch_us(received_at) - {es} * 1000000 AS lag_us,
       make_timestamp({es} * 1000000) AS event_time,
       CASE WHEN isnan(demand) THEN NULL ELSE demand END AS y FROM {source})"""
 
@@ -353,14 +356,14 @@ SELECT geohash, hour, count(y) AS rows, avg(y) AS mean_demand FROM h
 WHERE geohash IS NOT NULL AND hour IS NOT NULL AND y IS NOT NULL GROUP BY ALL
 """,
         "stream_hourly_cell_demand": f"""
-WITH o AS (SELECT * FROM {_sql_timed('observation_feed')} t WHERE es IS NOT NULL AND lag <= 21600 {_SQL_CURRENT})
+WITH o AS (SELECT * FROM {_sql_timed('observation_feed')} t WHERE es IS NOT NULL AND lag_us <= 21600000000 {_SQL_CURRENT})
 SELECT geohash, make_timestamp((es // 3600) * 3600 * 1000000) AS window_start, count(*) AS rows,
   sum(y) AS total_demand, avg(y) AS mean_demand
 FROM o WHERE geohash IS NOT NULL AND y IS NOT NULL GROUP BY ALL
 """,
         "stream_late_rows": f"""
-SELECT day, count(*) AS messages, count(*) FILTER (WHERE lag > 21600) AS late,
-  count(*) FILTER (WHERE lag > 86400) AS very_late, max(lag) AS max_lag_seconds
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE lag_us > 21600000000) AS late,
+  count(*) FILTER (WHERE lag_us > 86400000000) AS very_late, max(lag) AS max_lag_seconds
 FROM {timed} t WHERE es IS NOT NULL GROUP BY day
 """,
         "stream_baseline_scoring": f"""
