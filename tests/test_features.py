@@ -65,3 +65,14 @@ def test_history_features_join_the_feature_table(spark, data_root):
     lag = {r.Index: r.lag_1 for r in history.lag_features(spark, data_dir).where("split = 'test'").collect()}
     roll = {r.Index: r.roll_7d for r in history.rolling_means(spark, data_dir).where("split = 'test'").collect()}
     assert got == {i: (lag[i], roll[i]) for i in got}
+
+
+def test_scans_read_only_needed_columns_with_filters_pushed(spark, data_root):
+    from cellcast.plans import profiles
+
+    plan = _plan(profiles.cell_daily_demand(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans
+    for line in scans:
+        assert "ReadSchema: struct<geohash:string,day:int,demand:double>" in line
+        assert "IsNotNull(geohash)" in line and "IsNotNull(day)" in line
