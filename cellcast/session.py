@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -28,28 +27,22 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only a local-mode
-    session without the setting gets a fresh local folder, which is then
-    registered as the session's checkpoint folder.
+    On a cluster this must be set to storage that every executor reaches; a
+    path without a scheme lies in the default file system.  Only a
+    single-machine session without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="cellcast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster")
+        root = tempfile.mkdtemp(prefix="cellcast-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/cellcast/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named path under the checkpoint root for one run; writers create it."""
+    return f"{checkpoint_root(spark)}/cellcast/{name}-{uuid.uuid4().hex[:12]}"
