@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import byte_bpe, exact_dedup, hilbert, language_id, packing, simhash, url_rules
+from cellcast.llm import (
+    byte_bpe,
+    embedding_dedup,
+    exact_dedup,
+    hilbert,
+    katz,
+    language_id,
+    packing,
+    simhash,
+    url_rules,
+)
 from cellcast.llm.common import documents, id_fold
 
 # host, path, verdict
@@ -74,3 +84,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048, 4,096 or 8,192 tokens."""
     return packing.pack_documents(documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings whose cosine is 0.95 or more."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.95)
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model; one id fold of ten is held out of training."""
+    return katz.score_documents(documents(spark, data_dir), id_fold(F.col("doc_id"), 10) == 0, order=2)
