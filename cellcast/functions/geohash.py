@@ -3,8 +3,8 @@
 A geohash is base-32 text; each character carries five bits, high bit first,
 and the bit stream alternates longitude, latitude, longitude, ...  For an axis
 with n bits forming the integer i over the range [-R, R], the box half-width
-is R / 2^n and the centre is -R + (2i + 1) * R / 2^n.  Integers accumulate in
-doubles so long hashes do not overflow.
+is R / 2^n and the centre is -R + (2i + 1) * R / 2^n.  Characters add up
+as binary fractions, so a hash of any length decodes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet, in digit order.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-VALID_PATTERN = "^[0-9b-hjkmnp-z]+$"
+VALID_PATTERN = r"^[0-9b-hjkmnp-z]+\z"
 
 
 def _bit(v: Column, k: int) -> Column:
@@ -64,15 +64,16 @@ def _long_box(g: Column, lat_err: Column, lon_err: Column) -> Column:
         three = _bit(v, 4) * 4 + _bit(v, 2) * 2 + _bit(v, 0)
         two = _bit(v, 3) * 2 + _bit(v, 1)
         lon_first = acc["n"] % 2 == 0
+        bits = (acc["n"] + 1) * 5
+        lon_unit, lat_unit = F.pow(F.lit(2.0), -F.floor((bits + 1) / 2)), F.pow(F.lit(2.0), -F.floor(bits / 2))
         return F.struct(
-            F.when(lon_first, acc["lon"] * 8 + three).otherwise(acc["lon"] * 4 + two).alias("lon"),
-            F.when(lon_first, acc["lat"] * 4 + two).otherwise(acc["lat"] * 8 + three).alias("lat"),
+            (acc["lon"] + F.when(lon_first, three).otherwise(two) * lon_unit).alias("lon"),
+            (acc["lat"] + F.when(lon_first, two).otherwise(three) * lat_unit).alias("lat"),
             (acc["n"] + 1).alias("n"),
         )
 
     def finish(acc):
-        # i / 2^n = (2i + 1) * err / (2R) - err / (2R); _box adds err back.
-        return _box(acc["lat"] * lat_err / 90.0, acc["lon"] * lon_err / 180.0, lat_err, lon_err)
+        return _box(acc["lat"], acc["lon"], lat_err, lon_err)
 
     init = F.struct(F.lit(0.0).alias("lon"), F.lit(0.0).alias("lat"), F.lit(0).alias("n"))
     return F.aggregate(digits, init, step, finish)

@@ -105,7 +105,7 @@ def out_of_fold_mean(
     # Per (fold) global fallback: up to NFOLDS rows plus a null-fold row.
     fold_glob = fold_tot.crossJoin(grand).select(
         F.col(fold).alias("_gf"),
-        ((F.col("_grand_s") - F.col("_fs")) / (F.col("_grand_c") - F.col("_fc"))).alias("_gout"),
+        F.try_divide(F.col("_grand_s") - F.col("_fs"), F.col("_grand_c") - F.col("_fc")).alias("_gout"),
     )
     grand_mean = grand.select((F.col("_grand_s") / F.col("_grand_c")).alias("_gall"))
     oof = per_fold.join(totals, keys).select(

@@ -98,7 +98,7 @@ def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = spark.range(1, NFOLDS + 1).select(F.col("id").cast("int").alias("fold"))
     glob = (
         folds.join(fold_tot, "fold", "left").crossJoin(grand)
-        .select("fold", ((F.col("gs") - F.coalesce("fs", F.lit(0.0))) / (F.col("gc") - F.coalesce("fc", F.lit(0)))).alias("g_k"))
+        .select("fold", F.try_divide(F.col("gs") - F.coalesce("fs", F.lit(0.0)), F.col("gc") - F.coalesce("fc", F.lit(0))).alias("g_k"))
     )
     # Each key once per fold k (a fixed NFOLDS copies), then its sums without k.
     per_key = (

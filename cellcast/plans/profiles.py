@@ -144,14 +144,14 @@ SELECT geohash, hour AS peak_hour, mean AS peak_mean, CAST(hours AS INT) AS hour
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and HyperLogLog++ distinct-cell estimate per day (2% target error)."""
+    """Rows and HyperLogLog++ distinct-cell estimate per day (1% target error)."""
     train = read_train(spark, data_dir)
     return (
         train.where(F.col("day").isNotNull() & F.col("geohash").isNotNull())
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("geohash", 0.02).cast("double").alias("approx_cells"),
+            F.approx_count_distinct("geohash", 0.01).cast("double").alias("approx_cells"),
         )
     )
 

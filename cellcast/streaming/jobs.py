@@ -22,7 +22,7 @@ from cellcast.session import new_work_dir
 from cellcast.sources.observations import read_train
 from cellcast.sources.store import SnapshotTable, path_exists
 from cellcast.streaming.feed import (
-    deduplicated,
+    Deliveries,
     feed_path,
     lag_micros,
     lag_seconds,
@@ -93,19 +93,22 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Parse, validate and deduplicate the feed; append accepted rows, quarantine the rest."""
     work = work_dir or new_work_dir(spark, "feed_ingest")
     stream = read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)
-    parsed = with_event_time(deduplicated(stream))
+    parsed = with_event_time(stream)
     parsed = parsed.withColumn("reason", rejection_reason(parsed)).withColumn(
         "lag_seconds", lag_seconds(F.col("received_at"), F.col("event_time"))
     )
 
+    deliveries = Deliveries(spark, f"{work}/deliveries")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = deliveries.first(batch, batch_id).persist()
         batch.where(F.col("reason").isNull()).select(
             "msg_id", "Index", "received_at", "event_time", "geohash", "demand", "lag_seconds"
         ).write.mode("overwrite").parquet(f"{work}/observations/batch_id={batch_id}")
-        batch.where(F.col("reason").isNotNull()).drop("hour", "lag_seconds").write.mode("overwrite").parquet(
+        batch.where(F.col("reason").isNotNull()).drop("hour", "lag_seconds", "received_day").write.mode("overwrite").parquet(
             f"{work}/quarantine/batch_id={batch_id}"
         )
+        deliveries.record(batch, batch_id)
         batch.unpersist()
 
     _run(parsed, sink, f"{work}/checkpoint")
@@ -209,8 +212,9 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
                      source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per event day: distinct messages, late (> 6 h) and very late (> 24 h) counts, max lag."""
     work = work_dir or new_work_dir(spark, "stream_late_rows")
-    stream = with_event_time(deduplicated(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)))
-    timed = stream.where(F.col("event_time").isNotNull()).withColumn(
+    stream = with_event_time(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
+    deliveries = Deliveries(spark, f"{work}/deliveries")
+    timed = stream.withColumn(
         "lag_us", lag_micros(F.col("received_at"), F.col("event_time"))
     ).withColumn("lag", lag_seconds(F.col("received_at"), F.col("event_time")))
     table = SnapshotTable(spark, f"{work}/late")
@@ -222,13 +226,16 @@ def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
         )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("day").agg(
+        batch = deliveries.first(batch, batch_id).persist()
+        delta = batch.where(F.col("event_time").isNotNull()).groupBy("day").agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("lag_us") > ON_TIME_MICROS).alias("late"),
             F.count_if(F.col("lag_us") > VERY_LATE_MICROS).alias("very_late"),
             F.max("lag").alias("max_lag_seconds"),
         )
         merge_snapshot(table, batch_id, delta, merge)
+        deliveries.record(batch, batch_id)
+        batch.unpersist()
 
     _run(timed, sink, f"{work}/checkpoint")
     if not table.exists():
@@ -247,20 +254,23 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str, work_dir: str |
     train = with_clock(read_train(spark, data_dir))
     profile = _stored(spark, f"{work}/baseline_profile", lambda: cell_hour_profile(train).where(F.col("mean").isNotNull()))
     overall = _stored(spark, f"{work}/baseline_global", lambda: global_stats(train))
-    stream = with_event_time(deduplicated(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)))
-    scored = cell_hour_baseline(stream.select("msg_id", "Index", "geohash", "hour", "demand"), train,
-                                profile=profile, overall=overall)
-    d = F.col("demand")
-    out = scored.select(
-        "msg_id", "Index", F.col("baseline").alias("prediction"),
-        F.when(~F.isnan(d), d - F.col("baseline")).alias("error"),
-    )
-    q = (
-        out.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True).start(f"{work}/scores")
-    )
-    q.awaitTermination()
-    return spark.read.schema("msg_id bigint, Index bigint, prediction double, error double").parquet(f"{work}/scores")
+    stream = with_event_time(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
+    deliveries = Deliveries(spark, f"{work}/deliveries")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = deliveries.first(batch, batch_id).persist()
+        scored = cell_hour_baseline(batch.select("msg_id", "Index", "geohash", "hour", "demand"), train,
+                                    profile=profile, overall=overall)
+        d = F.col("demand")
+        scored.select(
+            "msg_id", "Index", F.col("baseline").alias("prediction"),
+            F.when(~F.isnan(d), d - F.col("baseline")).alias("error"),
+        ).write.mode("overwrite").parquet(f"{work}/scores/batch_id={batch_id}")
+        deliveries.record(batch, batch_id)
+        batch.unpersist()
+
+    _run(stream, sink, f"{work}/checkpoint")
+    return _read_batches(spark, f"{work}/scores", "msg_id bigint, Index bigint, prediction double, error double")
 
 
 def incremental_cell_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -119,3 +119,22 @@ def test_long_and_short_geohash_paths_agree(spark):
         assert r.longitude == pytest.approx((lon_lo + lon_hi) / 2, abs=1e-12)
         assert r.lat_err == pytest.approx((lat_hi - lat_lo) / 2)
         assert r.lon_err == pytest.approx((lon_hi - lon_lo) / 2)
+
+
+def test_trailing_newline_is_not_part_of_a_clock_or_a_geohash(spark):
+    from cellcast.functions.clock import parse_clock
+    from cellcast.functions.geohash import decode_geohash
+
+    row = spark.createDataFrame([("8:45\n", "w4rk7d\n")], "clock string, cell string").select(
+        parse_clock(F.col("clock")).alias("clock"), decode_geohash(F.col("cell")).alias("cell")
+    ).first()
+    assert row["clock"]["hour"] is None and row["cell"]["latitude"] is None
+
+
+def test_a_hash_of_450_characters_decodes_like_its_beginning(spark):
+    from cellcast.functions.geohash import decode_geohash
+
+    rows = spark.createDataFrame([("w4rk7d" + "s" * 6,), ("w4rk7d" + "s" * 444,)], "cell string")
+    short, long = [r["box"] for r in rows.select(decode_geohash(F.col("cell")).alias("box")).collect()]
+    assert long["latitude"] == pytest.approx(short["latitude"], abs=1e-6)
+    assert long["longitude"] == pytest.approx(short["longitude"], abs=1e-6)

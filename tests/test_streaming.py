@@ -68,3 +68,14 @@ def test_restart_resumes_without_loss_or_duplicates(spark, data_root, feed_parts
     assert resumed.count() == resumed.dropDuplicates(key).count()
     again = _sorted(job(spark, data_dir, work_dir=work, source=src, max_files_per_trigger=1))
     _approx_equal(again, whole)
+
+
+@pytest.mark.parametrize("name", ["feed_ingest_stream", "stream_late_rows", "stream_baseline_scoring"])
+def test_messages_that_arrive_newest_first_are_all_kept(spark, data_root, feed_parts, name):
+    job, data_dir = getattr(jobs, name), os.path.join(data_root, "odd")
+    whole = _sorted(job(spark, data_dir))
+    source = tempfile.mkdtemp(prefix="newest-first-")
+    for when, path in enumerate(reversed(feed_parts)):
+        copy = shutil.copy(path, source)
+        os.utime(copy, (1_700_000_000 + when, 1_700_000_000 + when))
+    _approx_equal(whole, _sorted(job(spark, data_dir, source=source, max_files_per_trigger=1)))
