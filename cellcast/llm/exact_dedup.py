@@ -45,15 +45,15 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that stay: exactly one row of each group of equal texts.
 
-    Unique texts pass without a shuffle.  An input column named ``_sha``,
-    ``_again`` or ``_keep`` is not returned.
+    Unique texts pass without a shuffle.  An input column named ``_sha``
+    or ``_again`` is not returned.
     """
-    docs = docs.drop("_sha", "_again", "_keep")
+    docs = docs.drop("_sha", "_again")
     hashes, repeated = _hashes(docs)
     keepers = (
         repeated.mark(hashes, F.col("text_sha256"), "_again").where("_again")
-        .groupBy("text_sha256").agg(F.min("doc_id").alias("_keep"))
+        .groupBy(F.col("text_sha256").alias("_text")).agg(F.min("doc_id").alias("_keep"))
     )
     rows = repeated.mark(docs.withColumn("_sha", text_sha256(F.col("text"))), F.col("_sha"), "_again")
-    first = rows.where("_again").join(keepers, F.expr("doc_id <=> _keep and _sha = text_sha256"), "left_semi")
+    first = rows.where("_again").join(keepers, F.expr("doc_id <=> _keep and _sha = _text"), "left_semi")
     return rows.where("not _again").unionByName(first.dropDuplicates(["_sha"])).select(docs.columns)

@@ -98,7 +98,9 @@ def fit(rows: DataFrame, order: int) -> KatzModel:
         factor = F.create_map(*[F.lit(x) for pair in good_turing(seen).items() for x in pair])
         kept = F.col("times") * F.coalesce(factor[F.col("times").cast("int")], F.lit(1.0))
         below = model.with_probability(counted, n - 1).withColumn("kept", kept)
-        sums = stored(below.groupBy(f"h{n}").agg(F.sum("times").alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("below")), "histories")
+        sums = below.groupBy(f"h{n}").agg(F.sum("times").alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("below"))
+        # Where no count was small enough to be discounted, one more occurrence stands for all unseen words.
+        sums = stored(sums.withColumn("total", F.col("total") + (F.col("kept") >= F.col("total")).cast("int")), "histories")
         model.grams[n] = _table(
             counted.withColumn("kept", kept).join(sums.select(f"h{n}", "total"), f"h{n}").select(f"g{n}", (F.col("kept") / F.col("total")).alias("p")), f"g{n}", "grams"
         )
