@@ -2,51 +2,24 @@
 
 Vocabularies are fitted on train and test together and ranked by Unicode
 code point (Spark compares strings by UTF-8 bytes, which orders code points).
-Ranking is distributed: distinct values are range-partitioned, ranked within
-each partition and shifted by the sizes of the partitions before them, so no
-single task ever holds the whole vocabulary.  Only one-hot expansion brings a
-vocabulary to the driver, because it needs column names, and it checks the
-size first.
+Ranking is distributed, so no single task ever holds the whole vocabulary.
+Only one-hot expansion brings a vocabulary to the driver, because it needs
+column names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A vocabulary up to this many entries is broadcast to the rows it encodes;
-# larger ones take a shuffled join (AQE still splits skewed keys).
-BROADCAST_VOCAB_LIMIT = 200_000
-# One-hot expansion refuses to create more columns than this.
-MAX_ONE_HOT_COLUMNS = 1_000
+from cellcast.operators.ranking import quantiles, with_total_before
 
 
 def rank_distinct(values: DataFrame, col: str, code_col: str = "code") -> DataFrame:
     """(col, code): 0-based rank of each distinct non-null value in byte order."""
-    d = values.select(col).where(F.col(col).isNotNull()).distinct()
-    ranged = d.repartitionByRange(col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)) - 1
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_off")
-    # One row per partition: bounded by the partition count.
-    return local.join(F.broadcast(offsets), "_pid").select(
-        col, (F.col("_off") + F.col("_local")).cast("int").alias(code_col)
-    )
-
-
-def join_vocabulary(rows: DataFrame, vocab: DataFrame, key: Column | str, value_col: str) -> DataFrame:
-    """Left-join a fitted vocabulary, broadcasting it when it is small enough."""
-    vocab = vocab.cache()
-    small = vocab.count() <= BROADCAST_VOCAB_LIMIT
-    return rows.join(F.broadcast(vocab) if small else vocab, on=key, how="left")
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    ranked = with_total_before(distinct.withColumn("_one", F.lit(1)), [col], "_one")
+    return ranked.select(col, F.col("_before").cast("int").alias(code_col))
 
 
 def label_encode(rows: DataFrame, column: str, out: str, fit_rows: DataFrame | None = None) -> DataFrame:
@@ -55,8 +28,7 @@ def label_encode(rows: DataFrame, column: str, out: str, fit_rows: DataFrame | N
     ``fit_rows`` defaults to ``rows``; unseen values get -1.
     """
     vocab = rank_distinct((fit_rows if fit_rows is not None else rows).select(column), column, out)
-    joined = join_vocabulary(rows, vocab, column, out)
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
+    return rows.join(vocab, column, "left").withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
 
 
 def one_hot_names(prefix: str, values: list[str]) -> list[str]:
@@ -72,12 +44,9 @@ def one_hot_names(prefix: str, values: list[str]) -> list[str]:
 
 
 def fit_one_hot_vocabulary(fit_rows: DataFrame, column: str) -> list[str]:
-    """Sorted distinct values of ``column``, collected after a size check."""
-    d = fit_rows.select(column).where(F.col(column).isNotNull()).distinct()
-    top = d.limit(MAX_ONE_HOT_COLUMNS + 1).collect()
-    if len(top) > MAX_ONE_HOT_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_ONE_HOT_COLUMNS} values for one-hot")
-    return sorted((r[0] for r in top), key=lambda s: s.encode("utf-8"))
+    """Sorted distinct values of ``column``; each becomes a column, so all of them reach the driver."""
+    found = fit_rows.select(column).where(F.col(column).isNotNull()).distinct().collect()
+    return sorted((r[0] for r in found), key=lambda s: s.encode("utf-8"))
 
 
 def one_hot_columns(column: str, values: list[str], prefix: str | None = None) -> list[Column]:
@@ -90,12 +59,8 @@ def one_hot_columns(column: str, values: list[str], prefix: str | None = None) -
 
 
 def exact_median(values: DataFrame, col: str) -> DataFrame:
-    """One row (median): interpolated exact median of non-null values.
-
-    Spark's exact percentile keeps a value -> count map, so its memory grows
-    with the number of distinct values, not rows.
-    """
-    return values.agg(F.median(col).alias("median"))
+    """One row (median): interpolated exact median of non-null values."""
+    return quantiles(values, [], col, {"median": 0.5}).select("median")
 
 
 def approx_median(values: DataFrame, col: str, accuracy: int = 10_000) -> DataFrame:

@@ -11,7 +11,6 @@ from cellcast.operators.encoding import (
     exact_median,
     fill_with_scalar,
     fit_one_hot_vocabulary,
-    join_vocabulary,
     one_hot_columns,
     rank_distinct,
 )
@@ -71,7 +70,7 @@ def encode_categories(cleaned: DataFrame) -> DataFrame:
     out = cleaned
     for src, code in (("RoadType_raw", "RoadType_le"), ("Weather_raw", "Weather_le")):
         vocab = rank_distinct(cleaned.select(src), src, code)
-        out = join_vocabulary(out, vocab, src, code)
+        out = out.join(vocab, src, "left")
     return out
 
 
@@ -98,7 +97,7 @@ def interaction_codes(encoded: DataFrame) -> DataFrame:
         F.concat(F.col("RoadType_le").cast("string"), F.lit("_"), F.col("Weather_le").cast("string")),
     )
     vocab = rank_distinct(inter.select("road_weather_interaction"), "road_weather_interaction", "road_weather_le")
-    return join_vocabulary(inter, vocab, "road_weather_interaction", "road_weather_le")
+    return inter.join(vocab, "road_weather_interaction", "left")
 
 
 def interaction_encode(spark: SparkSession, data_dir: str) -> DataFrame:
