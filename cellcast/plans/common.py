@@ -30,6 +30,11 @@ def with_geo(df: DataFrame, geohash: str = "geohash") -> DataFrame:
     return df.withColumn("_geo", g).select("*", *[F.col(f"_geo.{n}").alias(n) for n in GEO_COLUMNS]).drop("_geo")
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # ---- SQL fragments for the DuckDB oracles -------------------------------
 
 SQL_ROWS = """

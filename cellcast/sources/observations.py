@@ -8,7 +8,7 @@ prune unused columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,30 @@ def read_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Quotes inside a quoted field are doubled; backslashes and white space mean themselves.
+CSV_FORM = {
+    "header": True, "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a folder of headed CSV files that keep every character; nulls are empty fields."""
+    df.write.options(**CSV_FORM, quoteAll=True, emptyValue="").csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of a headed CSV file or folder as text; quoted line breaks belong to their field."""
+    return spark.read.options(**CSV_FORM, multiLine=True, inferSchema=False).csv(path)
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """Text as ``kind``; whole numbers may be written with a decimal point."""
+    if isinstance(kind, T.IntegralType):
+        return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
+    return text.try_cast(kind)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV file or folder and conform it to ``schema``.
 
@@ -113,10 +137,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     cast to the schema's types (an uncastable value becomes null).  Raises
     ValueError when a required column is missing from the header.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = read_csv_text(spark, path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks required columns {missing}")
-    return raw.select([
-        null_na_tokens(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+    return raw.select([_typed(null_na_tokens(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_csv_observations(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Both splits from their CSV exports, as ``read_raw_observations`` reads them from tables."""
+    return stack_splits(
+        read_csv_table(spark, train_path, TRAIN_SCHEMA), read_csv_table(spark, test_path, TEST_SCHEMA), "split"
+    ).select(*OBSERVATION_COLUMNS, "split")

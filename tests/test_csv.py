@@ -3,11 +3,21 @@ import tempfile
 
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from cellcast.plans.features import build_features
-from cellcast.sources.observations import TRAIN_SCHEMA, read_csv_table, read_raw_observations, read_test, read_train
+from cellcast.plans.ensemble import model_frame
+from cellcast.plans.features import build_features, column_report, feature_csv_export, select_features
+from cellcast.sources.observations import (
+    TRAIN_SCHEMA,
+    read_csv_table,
+    read_raw_observations,
+    read_test,
+    read_train,
+    write_csv_table,
+)
 from tests.oracle import rows_of_spark
+from tests.rows import split_test_rows, train_rows
 
 
 def test_csv_round_trip_matches_raw_read(spark, data_root):
@@ -37,10 +47,42 @@ def test_missing_column_fails(spark):
         raise AssertionError("expected a missing-column error")
 
 
-def test_feature_export_as_csv(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+def test_every_character_survives_csv(spark):
+    texts = [' a "quoted", text ', "back\\slash\\", 'ends with "', "two\r\nlines\n", "\t", "東京 🙂", "1.0", "07:05", "#", "\\\"", "'"]
+    rows = [{"Index": 2**60 + i, "geohash": t, "timestamp": t, "RoadType": t, "demand": 0.1 + i / 3, "day": i, "lanes": None} for i, t in enumerate(texts)]
+    df = train_rows(spark, [*rows, {"Index": 1, "RoadType": "NA", "Weather": ""}])
+    folder = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv_table(df.withColumn("day", F.col("day").cast("double")), folder)
+    got = {tuple(r) for r in read_csv_table(spark, folder, TRAIN_SCHEMA).collect()}
+    want = {tuple(r) for r in df.where("Index > 1").collect()} | {(1,) + (None,) * 10}
+    assert got == want
+
+
+def test_features_of_odd_category_names_reach_csv_and_the_model(spark):
+    names = ["St. John", "a`b", 'x, "y"', "Street", "street"]
+    keys = {"geohash": "w4rk7d", "day": 3, "timestamp": "8:45", "Weather": "Fog"}
+    train = train_rows(spark, [{**keys, "Index": i, "RoadType": n, "demand": i / 10} for i, n in enumerate(names)])
+    test = split_test_rows(spark, [{**keys, "Index": 9, "RoadType": "St. John"}])
     out = tempfile.mkdtemp(prefix="fx-")
-    tr, te, _ = build_features(spark, read_train(spark, data_dir), read_test(spark, data_dir), out, csv=True)
-    back = spark.read.option("header", True).csv(f"{out}/test_features.csv")
-    assert back.columns == te.columns and back.count() == te.count()
-    assert spark.read.option("header", True).csv(f"{out}/train_features.csv").count() == tr.count()
+    tr, te, _ = build_features(spark, train, test, out, csv=True)
+    vectors = model_frame(tr, select_features(tr.columns, te.columns))
+    assert vectors.count() == len(names)
+    report = column_report(spark, f"{out}/train_features.csv", "train").collect()
+    assert [r.column for r in report if r.column.startswith("RoadType_raw_")] == [f"RoadType_raw_{n}" for n in sorted(names)]
+    found = {r.column: (r.rows, r.missing, r["mean"]) for r in report}
+    assert found["RoadType_raw_St. John"] == (5, 0, 0.2) and found["demand"] == (5, 0, 0.2)
+    assert found["RoadType"] == (5, 0, None) and found["lanes"] == (5, 5, None)
+    assert "demand" not in {r.column for r in column_report(spark, f"{out}/test_features.csv", "test").collect()}
+
+
+def test_csv_export_reports_what_the_features_hold(spark, sf001):
+    report = feature_csv_export(spark, sf001).where("file = 'test'").orderBy("position").collect()
+    _, features, _ = build_features(spark, read_train(spark, sf001), read_test(spark, sf001), tempfile.mkdtemp(prefix="fx-"))
+    table = features.toPandas()
+    assert [r.position for r in report] == list(range(1, table.shape[1] + 1))
+    for r, (name, kind) in zip(report, features.dtypes):
+        column = table.iloc[:, r.position - 1]
+        assert r.rows == len(table)
+        if kind != "string":
+            assert r.missing == column.isna().sum()
+            assert r["mean"] == pytest.approx(column.mean()), name
