@@ -30,7 +30,7 @@ from cellcast.streaming.feed import (
     rejection_reason,
     with_event_time,
 )
-from cellcast.streaming.versions import latest_version_deltas
+from cellcast.streaming.versions import CurrentVersions
 
 # Lateness limits in microseconds: compared exactly, not after rounding.
 ON_TIME_MICROS = 6 * 3600 * 1_000_000
@@ -127,39 +127,39 @@ def stream_cell_hour_profile(spark: SparkSession, data_dir: str, work_dir: str |
     """Feed cell-hour mean demand over each Index's current version, kept per batch."""
     work = work_dir or new_work_dir(spark, "stream_cell_hour_profile")
     msgs = _versioned_messages(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
-    deltas = latest_version_deltas(
-        msgs.select("Index", "received_at", "msg_id", "geohash", "hour", "demand"),
-        {"geohash": "string", "hour": "int", "demand": "double"},
-    )
+    versions = CurrentVersions(spark, f"{work}/versions", {"geohash": "string", "hour": "int", "demand": "double"})
     table = SnapshotTable(spark, f"{work}/profile")
 
     def merge(df: DataFrame) -> DataFrame:
         return df.groupBy("geohash", "hour").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.where(F.col("geohash").isNotNull() & F.col("hour").isNotNull() & F.col("demand").isNotNull())
+        changes = versions.update(batch, batch_id)
+        counted = changes.where(F.col("geohash").isNotNull() & F.col("hour").isNotNull() & F.col("demand").isNotNull())
         delta = counted.groupBy("geohash", "hour").agg(
             F.sum(F.col("weight") * F.col("demand")).alias("s"), F.sum("weight").cast("long").alias("n")
         )
         merge_snapshot(table, batch_id, delta, merge)
 
-    _run(deltas, sink, f"{work}/checkpoint")
+    _run(msgs, sink, f"{work}/checkpoint")
     if not table.exists():
         return spark.createDataFrame([], "geohash string, hour int, rows bigint, mean_demand double")
     snap = table.read().where(F.col("n") > 0)
     return snap.select("geohash", "hour", F.col("n").alias("rows"), (F.col("s") / F.col("n")).alias("mean_demand"))
 
 
+WINDOW_COLUMNS = ["geohash", "window_start", "n as rows", "s as total_demand", "s / n as mean_demand"]
+
+
 def stream_hourly_cell_demand(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """On-time feed demand per cell in one-hour event-time windows.
 
     A message is on time when it arrives at most six hours after its event;
     per Index only the newest on-time version counts, so the result does not
-    depend on how messages fall into micro-batches.  The stored window table
-    also records ``closed_batch``, the first batch whose event-time watermark
-    (newest event hour seen, minus six hours) passed the window's end: the
-    batch in which the window is emitted as final.
+    depend on how messages fall into micro-batches.  Once the newest event hour
+    seen is six hours past a window's end, the window is appended to the table
+    ``closed``, once.
     """
     work = work_dir or new_work_dir(spark, "stream_hourly_cell_demand")
     msgs = _versioned_messages(read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger))
@@ -167,20 +167,18 @@ def stream_hourly_cell_demand(spark: SparkSession, data_dir: str, work_dir: str
     on_time = msgs.where(F.col("event_time").isNotNull() & (lag <= ON_TIME_MICROS)).withColumn(
         "window_start", F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_time")) / 3600) * 3600)
     )
-    deltas = latest_version_deltas(
-        on_time.select("Index", "received_at", "msg_id", "geohash", "window_start", "demand"),
-        {"geohash": "string", "window_start": "timestamp", "demand": "double"},
-    )
+    versions = CurrentVersions(spark, f"{work}/versions", {"geohash": "string", "window_start": "timestamp", "demand": "double"})
     table = SnapshotTable(spark, f"{work}/windows")
     clock = SnapshotTable(spark, f"{work}/clock")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        newest = batch.agg(F.max("window_start")).collect()[0][0]
-        prev = clock.read().collect()[0][0] if clock.exists() else None
+        changes = versions.update(batch, batch_id)
+        newest = changes.agg(F.max("window_start")).collect()[0][0]
+        earlier = [v for v in clock.versions() if v <= batch_id]
+        prev = clock.read(earlier[-1]).collect()[0][0] if earlier else None
         horizon = max([t for t in (newest, prev) if t is not None], default=None)
         clock.write(spark.createDataFrame([(horizon,)], "seen timestamp"), version=batch_id + 1)
-        counted = batch.where(F.col("geohash").isNotNull() & F.col("demand").isNotNull())
+        counted = changes.where(F.col("geohash").isNotNull() & F.col("demand").isNotNull())
         delta = counted.groupBy("geohash", "window_start").agg(
             F.sum(F.col("weight") * F.col("demand")).alias("s"), F.sum("weight").cast("long").alias("n"),
         ).withColumn("closed_batch", F.lit(None).cast("long"))
@@ -196,16 +194,13 @@ def stream_hourly_cell_demand(spark: SparkSession, data_dir: str, work_dir: str
             return m.withColumn("closed_batch", F.coalesce("closed_batch", F.when(closes, F.lit(batch_id))))
 
         merge_snapshot(table, batch_id, delta, merge)
-        batch.unpersist()
+        closed = table.read(batch_id + 1).where((F.col("closed_batch") == batch_id) & (F.col("n") > 0))
+        closed.selectExpr(*WINDOW_COLUMNS).write.mode("overwrite").parquet(f"{work}/closed/batch_id={batch_id}")
 
-    _run(deltas, sink, f"{work}/checkpoint")
+    _run(on_time, sink, f"{work}/checkpoint")
     if not table.exists():
         return spark.createDataFrame([], "geohash string, window_start timestamp, rows bigint, total_demand double, mean_demand double")
-    snap = table.read().where(F.col("n") > 0)
-    return snap.select(
-        "geohash", "window_start", F.col("n").alias("rows"), F.col("s").alias("total_demand"),
-        (F.col("s") / F.col("n")).alias("mean_demand"),
-    )
+    return table.read().where(F.col("n") > 0).selectExpr(*WINDOW_COLUMNS)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -279,22 +274,18 @@ def incremental_cell_stats(spark: SparkSession, data_dir: str, work_dir: str | N
 
     The state table holds per cell the row count, non-null demand count, sum
     and sum of squares; it is seeded from the deduplicated training rows and
-    updated per batch by retract/add deltas, so it always equals a full
+    updated per batch by what it changed, so it always equals a full
     recomputation over the merged observations.
     """
     work = work_dir or new_work_dir(spark, "incremental_cell_stats")
-    # Stored once: the stream-static join then reads a table per batch.
+    # Stored once: each batch then reads a table.
     base = _stored(spark, f"{work}/base_versions", lambda: dedupe_observations(read_train(spark, data_dir)).select(
-        "Index", F.col("geohash").alias("base_geohash"), ts.target().alias("base_demand"),
-        F.lit(True).alias("base_exists"),
+        "Index", "geohash", ts.target().alias("demand")
     ))
     stream = read_feed_stream(spark, source or feed_path(data_dir), max_files_per_trigger)
     d = F.col("demand")
     msgs = stream.select("Index", "received_at", "msg_id", "geohash", F.when(~F.isnan(d), d).alias("demand"))
-    joined = msgs.join(base, "Index", "left").withColumn(
-        "has_base", F.coalesce(F.col("base_exists"), F.lit(False))
-    ).drop("base_exists")
-    deltas = latest_version_deltas(joined, {"geohash": "string", "demand": "double"}, with_base=True)
+    versions = CurrentVersions(spark, f"{work}/versions", {"geohash": "string", "demand": "double"}, base)
     table = SnapshotTable(spark, f"{work}/cell_stats")
 
     def contributions(df: DataFrame, weight) -> DataFrame:
@@ -306,15 +297,16 @@ def incremental_cell_stats(spark: SparkSession, data_dir: str, work_dir: str | N
             F.sum(weight * y * y).alias("ss"),
         )
 
-    seed = contributions(base.select(F.col("base_geohash").alias("geohash"), F.col("base_demand").alias("demand")), F.lit(1))
+    seed = contributions(base, F.lit(1))
 
     def merge(df: DataFrame) -> DataFrame:
         return df.groupBy("geohash").agg(*[F.sum(c).alias(c) for c in ("r", "n", "s", "ss")])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(table, batch_id, contributions(batch, F.col("weight")), merge, seed=seed)
+        changes = versions.update(batch, batch_id)
+        merge_snapshot(table, batch_id, contributions(changes, F.col("weight")), merge, seed=seed)
 
-    _run(deltas, sink, f"{work}/checkpoint")
+    _run(msgs, sink, f"{work}/checkpoint")
     snap = table.read() if table.exists() else merge(seed)
     n = F.coalesce(F.col("n"), F.lit(0))
     var = (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1)

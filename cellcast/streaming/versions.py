@@ -1,70 +1,60 @@
-"""Keyed state: the current version of each Index, as retract/add deltas.
+"""The current version of each Index, kept as a stored table beside a stream.
 
-For each Index the state holds its current version (received_at, msg_id and
-the values the downstream aggregate needs).  A newer message emits a
-retraction of the old values (weight -1) and an addition of the new ones
-(weight +1); an older or repeated message emits nothing.  Summing the deltas
-per group therefore always equals an aggregate over current versions only,
-however messages are split into micro-batches.  An optional ``base_*``
-column set on each message carries a pre-existing stored version (for
-example the training row of a corrected Index), used when no state exists.
+A newer message retracts the old values of its Index (weight -1) and adds the
+new ones (weight +1); an older or repeated message changes nothing.  Summing
+these changes per group therefore always equals an aggregate over current
+versions only, however messages are split into micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from cellcast.sources.store import path_exists
 
+ORDER = "received_at timestamp, msg_id bigint"
 
-def _delta_schema(value_cols: dict[str, str]) -> str:
-    cols = ", ".join(f"{c} {t}" for c, t in value_cols.items())
-    return f"Index bigint, weight int, {cols}"
 
+class CurrentVersions:
+    """Versions that batches have made current, one folder for each batch.
 
-def _state_schema(value_cols: dict[str, str]) -> str:
-    cols = ", ".join(f"{c} {t}" for c, t in value_cols.items())
-    return f"received_us bigint, msg_id bigint, {cols}"
-
-
-def latest_version_deltas(messages: DataFrame, value_cols: dict[str, str], with_base: bool = False) -> DataFrame:
-    """Stream of (Index, weight, values...) deltas over current versions.
-
-    ``messages`` needs Index, received_at, msg_id and the ``value_cols``;
-    with ``with_base`` also ``has_base`` and ``base_<col>`` for each value.
+    ``values`` are the columns (name: type) that a version carries.  ``base``
+    may give versions (Index and values) from before the stream.  A batch is
+    compared with the earlier versions of its own Index values only, and a
+    replay of a batch sees what its first run saw.
     """
-    names = list(value_cols)
-    out_cols = ["Index", "weight", *names]
-    base_cols = [f"base_{n}" for n in names]
-
-    def clean(v):
-        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, best_row = None, None
-        for pdf in pdfs:
-            rec = pdf["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
-            mid = pdf["msg_id"].to_numpy()
-            for j in range(len(pdf)):
-                cand = (int(rec[j]), int(mid[j]))
-                if best is None or cand > best:
-                    best, best_row = cand, (pdf, j)
-        pdf, j = best_row
-        rows = []
-        if state.exists:
-            cur = state.get
-            if (cur[0], cur[1]) >= best:
-                return
-            rows.append((key[0], -1, *cur[2:]))
-        elif with_base and bool(pdf["has_base"].iat[j]):
-            rows.append((key[0], -1, *[clean(pdf[c].iat[j]) for c in base_cols]))
-        values = [clean(pdf[n].iat[j]) for n in names]
-        state.update((best[0], best[1], *values))
-        rows.append((key[0], 1, *values))
-        yield pd.DataFrame.from_records(rows, columns=out_cols)
 
-    return messages.groupBy("Index").applyInPandasWithState(
-        step, _delta_schema(value_cols), _state_schema(value_cols), "append", GroupStateTimeout.NoTimeout
-    )
+    def __init__(self, spark: SparkSession, path: str, values: dict[str, str], base: DataFrame | None = None):
+        self.spark, self.path, self.values = spark, path, list(values)
+        columns = ", ".join(f"{name} {kind}" for name, kind in values.items())
+        self.schema = f"Index bigint, version struct<{ORDER}, {columns}>, batch_id bigint"
+        # Without a time of receipt a stored row is older than any message.
+        self.base = None if base is None else base.select(
+            "Index", F.struct(F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("msg_id"), *self.values).alias("version")
+        )
+
+    def _before(self, batch_id: int) -> DataFrame | None:
+        found = self.base
+        if path_exists(self.spark, self.path):
+            stored = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("batch_id") < batch_id).drop("batch_id")
+            found = stored if found is None else found.unionByName(stored)
+        return found
+
+    def update(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Store the versions that the batch makes current; return the changes (weight, values...)."""
+        version = F.struct("received_at", "msg_id", *self.values)
+        newest = messages.groupBy("Index").agg(F.max(version).alias("version"))
+        before = self._before(batch_id)
+        if before is None:
+            changed = newest.withColumn("old", F.lit(None).cast(newest.schema["version"].dataType))
+        else:
+            asked = before.join(newest.select("Index"), "Index", "left_semi")
+            old = asked.groupBy("Index").agg(F.max("version").alias("old"))
+            changed = newest.join(old, "Index", "left").where(F.col("old").isNull() | (F.col("version") > F.col("old")))
+        path = f"{self.path}/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(path)
+        changed = self.spark.read.schema(changed.schema).parquet(path)
+        return changed.select(F.col("version.*"), F.lit(1).alias("weight")).unionByName(
+            changed.where("old is not null").select(F.col("old.*"), F.lit(-1).alias("weight"))
+        ).select("weight", *self.values)

@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellcast.streaming import jobs
 from tests.oracle import rows_of_spark
@@ -70,7 +71,18 @@ def test_restart_resumes_without_loss_or_duplicates(spark, data_root, feed_parts
     _approx_equal(again, whole)
 
 
-@pytest.mark.parametrize("name", ["feed_ingest_stream", "stream_late_rows", "stream_baseline_scoring"])
+def test_windows_are_emitted_once_when_they_close(spark, data_root, feed_parts):
+    data_dir, work = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="windows-")
+    result = jobs.stream_hourly_cell_demand(spark, data_dir, work_dir=work, source=os.path.dirname(feed_parts[0]), max_files_per_trigger=1)
+    closed = spark.read.parquet(f"{work}/closed")
+    newest = result.agg(F.max("window_start")).first()[0]
+    due = result.where(F.col("window_start") + F.expr("interval 7 hours") <= F.lit(newest))
+    keys = ["geohash", "window_start"]
+    assert closed.count() == closed.dropDuplicates(keys).count() > 0
+    assert due.select(keys).exceptAll(closed.select(keys)).isEmpty()
+
+
+@pytest.mark.parametrize("name", [n for n, _ in JOBS])
 def test_messages_that_arrive_newest_first_are_all_kept(spark, data_root, feed_parts, name):
     job, data_dir = getattr(jobs, name), os.path.join(data_root, "odd")
     whole = _sorted(job(spark, data_dir))
