@@ -15,6 +15,7 @@ from cellcast.operators import target_stats as ts
 from cellcast.operators.checks import clip_unit
 from cellcast.operators.folds import NFOLDS, fold_of
 from cellcast.operators.metrics import r2_table
+from cellcast.operators.ranking import quantiles
 from cellcast.operators.versions import current_versions
 from cellcast.plans.common import sql_hour, with_clock
 from cellcast.plans.profiles import SQL_FOLD, Y
@@ -202,6 +203,61 @@ FROM te LEFT JOIN ch ON te.geohash = ch.geohash AND te.hour = ch.hour CROSS JOIN
 """
 
 
+BAND = {"low": 0.1, "high": 0.9}
+
+
+def cell_hour_forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test demand forecast with the 10-90% band of the residuals of its cell and hour.
+
+    A residual is a training value minus the mean of its group's other values.
+    A group of one takes the residuals of all groups, and a forecast without a
+    group the spread of all values.
+    """
+    train = with_clock(read_train(spark, data_dir))
+    values = train.select("geohash", "hour", ts.target().alias("y")).where("y is not null")
+    groups = values.where("geohash is not null and hour is not null").groupBy("geohash", "hour").agg(
+        F.sum("y").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    residuals = values.join(groups.where("n > 1"), ["geohash", "hour"]).select(
+        "geohash", "hour", (F.col("y") - (F.col("total") - F.col("y")) / (F.col("n") - 1)).alias("residual")
+    )
+
+    def band(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+        return quantiles(rows, keys, column, BAND).select(*keys, F.struct("values", *BAND).alias(name))
+
+    rows = cell_hour_baseline(distinct_test(spark, data_dir).select("Index", "geohash", "hour"), train, clip=False)
+    rows = rows.join(band(residuals, ["geohash", "hour"], "residual", "own"), ["geohash", "hour"], "left")
+    for one_row in (band(residuals, [], "residual", "any"), band(values, [], "y", "spread")):
+        rows = rows.crossJoin(F.broadcast(one_row))
+    around = F.when(F.col("fallback"), F.struct("spread.values", *[(F.col(f"spread.{b}") - F.col("baseline")).alias(b) for b in BAND]))
+    rows = rows.withColumn("around", around.otherwise(F.coalesce("own", "any")))
+    lower, upper = (F.col("baseline") + F.col(f"around.{b}") for b in BAND)
+    return rows.select(
+        "Index", clip_unit(F.col("baseline")).alias("forecast"), clip_unit(lower).alias("lower"), clip_unit(upper).alias("upper"),
+        F.col("around.values").alias("residuals"), "fallback",
+    )
+
+
+CELL_HOUR_FORECAST_INTERVAL_SQL = f"""
+WITH {_SQL_BASE},
+v AS (SELECT geohash, {sql_hour('timestamp')} AS hour, {Y} AS y FROM demand_train WHERE {Y} IS NOT NULL),
+r AS (SELECT geohash, hour, y - (sum(y) OVER w - y) / (count(*) OVER w - 1) AS e FROM v
+      WHERE geohash IS NOT NULL AND hour IS NOT NULL
+      WINDOW w AS (PARTITION BY geohash, hour) QUALIFY count(*) OVER w > 1),
+own AS (SELECT geohash, hour, count(*) AS n, quantile_cont(e, 0.1) AS lo, quantile_cont(e, 0.9) AS hi FROM r GROUP BY ALL),
+every AS (SELECT count(*) AS n, quantile_cont(e, 0.1) AS lo, quantile_cont(e, 0.9) AS hi FROM r),
+spread AS (SELECT count(*) AS n, quantile_cont(y, 0.1) AS lo, quantile_cont(y, 0.9) AS hi FROM v),
+f AS (SELECT te.Index, coalesce(ch.m, g.m) AS m, ch.m IS NULL AS fallback,
+      CASE WHEN ch.m IS NULL THEN spread.n ELSE coalesce(own.n, every.n) END AS n,
+      CASE WHEN ch.m IS NULL THEN spread.lo - g.m ELSE coalesce(own.lo, every.lo) END AS lo,
+      CASE WHEN ch.m IS NULL THEN spread.hi - g.m ELSE coalesce(own.hi, every.hi) END AS hi
+      FROM te LEFT JOIN ch ON te.geohash = ch.geohash AND te.hour = ch.hour
+      LEFT JOIN own ON te.geohash = own.geohash AND te.hour = own.hour CROSS JOIN g CROSS JOIN every CROSS JOIN spread)
+SELECT Index, least(1.0, greatest(0.0, m)) AS forecast, least(1.0, greatest(0.0, m + lo)) AS lower,
+  least(1.0, greatest(0.0, m + hi)) AS upper, n AS residuals, fallback FROM f
+"""
+
+
 def forecast_error_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute error and bias of the unclipped cell-hour baseline on current feed versions."""
     cur = with_clock(current_versions(read_feed(spark, data_dir)))

@@ -47,6 +47,7 @@ ORACLES.update({
     "fold_average": (baselines.fold_average, baselines.FOLD_AVERAGE_SQL),
     "weighted_blend": (baselines.weighted_blend, baselines.WEIGHTED_BLEND_SQL),
     "cell_hour_baseline_forecast": (baselines.cell_hour_baseline_forecast, baselines.CELL_HOUR_BASELINE_FORECAST_SQL),
+    "cell_hour_forecast_interval": (baselines.cell_hour_forecast_interval, baselines.CELL_HOUR_FORECAST_INTERVAL_SQL),
     "forecast_error_by_cell": (baselines.forecast_error_by_cell, baselines.FORECAST_ERROR_BY_CELL_SQL),
 })
 
