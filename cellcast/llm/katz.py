@@ -23,11 +23,11 @@ END = ""  # mark after each document; no word is empty
 
 
 def tokens(docs: DataFrame, order: int, *keep: Column) -> DataFrame:
-    """A row for each token: ``keep``, and for each order n its gram ``g<n>`` and history ``h<n>``.
+    """A row for each token: ``keep``, its word ``g1`` and, for each order n from 2, the history ``h<n>``.
 
     Words are runs without ASCII white space, A-Z as lower case; each document
-    ends with a mark, which is also the history of a first word.  Grams and
-    histories are 64-bit hashes.
+    ends with a mark, which is also the history of a first word.  Words and
+    histories are 64-bit hashes; see ``gram``.
     """
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
@@ -38,10 +38,14 @@ def tokens(docs: DataFrame, order: int, *keep: Column) -> DataFrame:
     columns = {"g1": F.col("_at.w0")}
     for n in range(2, order + 1):
         columns[f"h{n}"] = F.xxhash64(*[F.col(f"_at.w{b}") for b in range(1, n)])
-        columns[f"g{n}"] = F.xxhash64(*[F.col(f"_at.w{b}") for b in range(n)])
     return rows.withColumns(columns).drop("_at")
 
 
+def gram(n: int) -> Column:
+    """``g<n>``, the 64-bit hash of a token's word and its history of order n."""
+    return F.xxhash64("g1", f"h{n}").alias(f"g{n}")
+
+
 def good_turing(seen: dict[int, int]) -> dict[int, float]:
     """Factor of each count up to DISCOUNTED, from how many n-grams have each count.
 
@@ -61,7 +65,10 @@ def good_turing(seen: dict[int, int]) -> dict[int, float]:
 
 @dataclass
 class KatzModel:
-    """``words`` holds (g1, count); ``grams`` and ``weights``, by order, (g<n>, p) and (h<n>, weight)."""
+    """``words`` holds (g1, count); ``grams`` and ``weights``, by order, (g<n>, p, count) and (h<n>, weight).
+
+    ``count`` is always that of the single word in training.
+    """
 
     order: int
     train_tokens: int
@@ -71,13 +78,14 @@ class KatzModel:
     weights: dict[int, DataFrame]
 
     def with_probability(self, rows: DataFrame, order: int | None = None) -> DataFrame:
-        """Add ``count`` (of the word in training) and ``p``, the word's probability after its history."""
+        """Add ``count`` and ``p``, the word's probability after its history, to rows of ``tokens``."""
         order = order or self.order
         if order == 1:
             rows = rows.join(self.words, "g1", "left").withColumn("count", F.coalesce("count", F.lit(0)))
             return rows.withColumn("p", (F.col("count") + DELTA) / (self.train_tokens + DELTA * (self.vocabulary + 1)))
         lower = self.with_probability(rows, order - 1).withColumnRenamed("p", "_lower")
-        seen = lower.join(self.grams[order].withColumnRenamed("p", "_seen"), f"g{order}", "left")
+        known = self.grams[order].select(f"g{order}", F.col("p").alias("_seen"))
+        seen = lower.withColumn(f"g{order}", gram(order)).join(known, f"g{order}", "left").drop(f"g{order}")
         weighted = seen.join(self.weights[order], f"h{order}", "left")
         return weighted.withColumn("p", F.coalesce("_seen", F.coalesce("weight", F.lit(1.0)) * F.col("_lower"))).drop("_lower", "_seen", "weight")
 
@@ -92,18 +100,17 @@ def fit(rows: DataFrame, order: int) -> KatzModel:
     size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     model = KatzModel(order, size["n"], size["v"], words, {}, {})
     for n in range(2, order + 1):
-        keys = ["g1"] + [f"{k}{m}" for m in range(2, n + 1) for k in "hg"]
-        counted = stored(rows.groupBy(*keys).agg(F.count("*").alias("times")), "counts")
-        seen = {r["times"]: r["count"] for r in counted.where(F.col("times") <= DISCOUNTED + 1).groupBy("times").count().collect()}
+        counted = rows.groupBy("g1", *[f"h{m}" for m in range(2, n + 1)]).agg(F.count("*").alias("times"))
+        below = model.with_probability(counted, n - 1).select(f"h{n}", gram(n), "times", "count", F.col("p").alias("below"))
+        below = stored(below, "counts")
+        seen = {r["times"]: r["count"] for r in below.where(F.col("times") <= DISCOUNTED + 1).groupBy("times").count().collect()}
         factor = F.create_map(*[F.lit(x) for pair in good_turing(seen).items() for x in pair])
         kept = F.col("times") * F.coalesce(factor[F.col("times").cast("int")], F.lit(1.0))
-        below = model.with_probability(counted, n - 1).withColumn("kept", kept)
-        sums = below.groupBy(f"h{n}").agg(F.sum("times").alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("below"))
+        sums = below.groupBy(f"h{n}").agg(F.sum("times").alias("total"), F.sum(kept).alias("kept"), F.sum("below").alias("below"))
         # Where no count was small enough to be discounted, one more occurrence stands for all unseen words.
         sums = stored(sums.withColumn("total", F.col("total") + (F.col("kept") >= F.col("total")).cast("int")), "histories")
-        model.grams[n] = _table(
-            counted.withColumn("kept", kept).join(sums.select(f"h{n}", "total"), f"h{n}").select(f"g{n}", (F.col("kept") / F.col("total")).alias("p")), f"g{n}", "grams"
-        )
+        shares = below.join(sums.select(f"h{n}", "total"), f"h{n}").select(f"g{n}", (kept / F.col("total")).alias("p"), "count")
+        model.grams[n] = _table(shares, f"g{n}", "grams")
         model.weights[n] = _table(
             sums.select(f"h{n}", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("below"))).alias("weight")), f"h{n}", "weights"
         )
@@ -115,12 +122,20 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 2) -> DataFr
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score (both log10).  ``base_score`` uses single words only.  A null text is
-    empty: its end mark is its only token.
+    empty: its end mark is its only token.  ``order`` is 2 or more.
+
+    The tables know every n-gram of the training texts, so their tokens need a
+    single lookup; only held-out texts (and those where ``held_out`` is null,
+    which are not learned from) can back off.
     """
     rows = tokens(docs, order, F.col("doc_id"), held_out.alias("held_out"))
-    model = fit(rows.where("not held_out"), order)
+    learned = F.coalesce(~F.col("held_out"), F.lit(False))
+    model = fit(rows.where(learned), order)
+    found = ["doc_id", "held_out", "count", "p"]
+    known = rows.where(learned).select("doc_id", "held_out", gram(order)).join(model.grams[order], f"g{order}").select(found)
+    new = model.with_probability(rows.where(~learned)).select(found)
     single = (F.col("count") + DELTA) / (model.train_tokens + DELTA * (model.vocabulary + 1))
-    return model.with_probability(rows).groupBy("doc_id", "held_out").agg(
+    return known.unionByName(new).groupBy("doc_id", "held_out").agg(
         F.count("*").alias("n_tokens"),
         F.count(F.when(F.col("count") > 0, 1)).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),

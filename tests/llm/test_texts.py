@@ -56,8 +56,7 @@ def test_probabilities_after_a_history_add_up_to_one(spark, model_rows):
         lines = spark.createDataFrame([(i, [*history, w]) for i, w in enumerate(words)], "n long, line array<string>")
         h = F.transform("line", lambda w: F.xxhash64(w))
         rows = lines.select("n", h.alias("h")).select(
-            "n", F.col("h")[2].alias("g1"), F.xxhash64(F.col("h")[1]).alias("h2"), F.xxhash64(F.col("h")[2], F.col("h")[1]).alias("g2"),
-            F.xxhash64(F.col("h")[1], F.col("h")[0]).alias("h3"), F.xxhash64(F.col("h")[2], F.col("h")[1], F.col("h")[0]).alias("g3"),
+            "n", F.col("h")[2].alias("g1"), F.xxhash64(F.col("h")[1]).alias("h2"), F.xxhash64(F.col("h")[1], F.col("h")[0]).alias("h3"),
         )
         assert sum(r.p for r in model.with_probability(rows).collect()) == pytest.approx(1, abs=1e-9)
 
