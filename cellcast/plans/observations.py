@@ -58,11 +58,11 @@ def observation_validate(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_work_dir(spark, "observation_validate")
     report = validate_observations(_tagged(spark, data_dir))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     written = spark.read.parquet(f"{out_dir}/report")
     obs = ["split"] + OBSERVATION_COLUMNS + ["copies"]
-    written.where("accepted").select(*obs).write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    written.where("NOT accepted").select(*obs, "reasons").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    written.where("accepted").select(*obs).write.parquet(f"{out_dir}/accepted")
+    written.where("NOT accepted").select(*obs, "reasons").write.parquet(f"{out_dir}/quarantine")
     return written.select("split", "Index", "reasons", "accepted", "copies")
 
 
@@ -90,7 +90,7 @@ def dedupe_observations(train: DataFrame) -> DataFrame:
 def observation_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return demand_train with repeated rows removed, copies counted."""
     out_dir = out_dir or new_work_dir(spark, "observation_dedupe")
-    dedupe_observations(read_train(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/observations")
+    dedupe_observations(read_train(spark, data_dir)).write.parquet(f"{out_dir}/observations")
     return spark.read.parquet(f"{out_dir}/observations")
 
 

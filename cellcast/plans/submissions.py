@@ -104,7 +104,8 @@ def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str
     the ordered partitions through one writer task to produce one file, as a
     prediction file requires.  With ``single_file=False`` the part files are
     written in parallel and their names follow position order.  Raises
-    ChecksFailed (writing nothing) when a check fails.  Returns the report.
+    ChecksFailed (writing nothing) when a check fails, and never replaces an
+    existing ``out_path``.  Returns the report.
     """
     out = aligned.select("position", "Index", "demand")
     report = output_checks(out, template, [c for c in out.columns if c != "position"]).cache()
@@ -114,7 +115,7 @@ def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str
     ordered = out.orderBy("position").select("Index", "demand")
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", True).csv(out_path)
+    ordered.write.option("header", True).csv(out_path)
     return report
 
 
