@@ -1,16 +1,23 @@
 """Near-duplicate vectors by a pruned neighbour graph that is built in overlapping shards.
 
-Every vector joins the shards of its nearest few centres.  Each shard builds a
+Every vector joins the shards of its nearest few centres.  Centres lie more
+than twice the link range apart, so a dense group has one centre at most and
+falls into the same shards as a whole.  An audit against all vectors tells
+whether linked vectors share a shard; if not, fewer centres make larger shards,
+in the end a single one.  Each shard builds a
 graph whose lists are pruned to neighbours in different directions; the lists
 of a vector from all its shards are united.  A greedy search then walks from
 the shard's medoid to each vector and, once within range, expands through
 everything in range.  Links are verified in double precision.  A shard audits
 its search against brute force on some of its vectors and widens it until
-enough of their links are found.
+enough of their links are found.  Where the links are too many to hold, blocks of
+vectors are compared whole and only the sums are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +32,8 @@ OVERLAP = 3  # shards of each vector
 NEAREST, RANDOM, DEGREE = 40, 8, 24  # candidates and length of a pruned list
 ALPHA = 1.2  # how much nearer a kept neighbour must be to stand in for another
 BEAM, AUDITED, RECALL = 8, 64, 0.98
+PLACED = 512  # vectors whose links are looked up among all vectors, to audit the shards
+MOST_HITS = 1 << 22  # links, in both directions, that a search may hold
 
 
 def pruned_lists(x: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -112,10 +121,15 @@ def search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float,
     return np.concatenate(all_q), np.concatenate(all_v)
 
 
-def audited_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Search for all vectors, with a wider beam while an audit against brute force misses too many links."""
+def audited_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray] | None:
+    """Search for all vectors, with a wider beam while an audit against brute force misses too many links.
+
+    None if the links are too many to hold.
+    """
     some = np.unique(np.linspace(0, len(x) - 1, AUDITED).astype(int))
     truth = (x[some] @ x.T >= least).sum()
+    if truth * len(x) > MOST_HITS * len(some):
+        return None
     beam = BEAM
     while beam < 8 * BEAM and len(search(x, graph, some, least, beam)[0]) < RECALL * truth:
         beam *= 2
@@ -124,6 +138,29 @@ def audited_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.n
     return np.concatenate([part[a] for part, (a, _) in zip(parts, found)]), np.concatenate([b for _, b in found])
 
 
+def compare_blocks(
+    x: np.ndarray, least: float, one: np.ndarray, two: np.ndarray, copies: np.ndarray, shards: np.ndarray, shard: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of the links between the positions ``one`` and ``two``, and the smallest position each reaches over them.
+
+    Both are the same or have nothing in common.  Links of vectors that also
+    share an earlier shard carry no weight.
+    """
+    weight, label, others, same = np.zeros(len(x)), np.arange(len(x)), x[two].T, np.array_equal(one, two)
+    for at in range(0, len(one), 512):
+        own = one[at : at + 512]
+        linked = x[own] @ others >= least
+        if same:
+            linked &= own[:, None] < two
+        a, b = np.nonzero(linked & (label[own][:, None] != label[two]))
+        label = local_labels(len(x), np.concatenate([np.arange(len(x)), own[a]]), np.concatenate([label, two[b]]))
+        for earlier in np.unique(shards[own][shards[own] < shard]):
+            linked[np.ix_((shards[own] == earlier).any(axis=1), (shards[two] == earlier).any(axis=1))] = False
+        weight[own] += linked @ copies[two]
+        weight[two] += copies[own] @ linked
+    return weight, label
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     x = np.array(vectors.tolist(), dtype=np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -148,27 +185,110 @@ def _links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     graph = np.full((len(ids), max(1, degree.max(initial=0))), -1)
     graph[ends[0], np.arange(ends.shape[1]) - np.repeat(np.cumsum(degree) - degree, degree)] = ends[1]
     graph = graph[:, : 4 * DEGREE]
-    a, b = audited_search(x.astype(np.float32), graph, least - 1e-4)
-    keep = a < b
-    back = a > b
-    a, b = np.concatenate([a[keep], b[back]]), np.concatenate([b[keep], a[back]])
-    a, b = np.divmod(np.unique(a * len(ids) + b), len(ids))
-    exact = np.concatenate([np.einsum("nd,nd->n", x[a[i : i + 65536]], x[b[i : i + 65536]]) >= least for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-    a, b = a[exact], b[exact]
-    label = local_labels(len(ids), a, b)
     # A pair that meets in several shards is counted in the first they share, and within a
     # shard of several blocks only where its own two blocks are paired.
-    shards, shard = np.array(rows["shards"].tolist()), rows["shard"].iloc[0]
-    both = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2)
-    first = np.where(both, shards[a], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == shard
+    shards, shard, copies = np.array(rows["shards"].tolist()), rows["shard"].iloc[0], rows["copies"].to_numpy()
     block, left, right = rows["block"].to_numpy(), rows["left"].iloc[0], rows["right"].iloc[0]
-    first &= (np.minimum(block[a], block[b]) == left) & (np.maximum(block[a], block[b]) == right)
-    copies = rows["copies"].to_numpy()
-    weight = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
+    found = audited_search(x.astype(np.float32), graph, least - 1e-4)
+    if found is None:
+        weight, label = compare_blocks(x, least, np.flatnonzero(block == left), np.flatnonzero(block == right), copies, shards, shard)
+    else:
+        a, b = found
+        keep = a < b
+        back = a > b
+        a, b = np.concatenate([a[keep], b[back]]), np.concatenate([b[keep], a[back]])
+        a, b = np.divmod(np.unique(a * len(ids) + b), len(ids))
+        exact = np.concatenate([np.einsum("nd,nd->n", x[a[i : i + 65536]], x[b[i : i + 65536]]) >= least for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
+        a, b = a[exact], b[exact]
+        label = local_labels(len(ids), a, b)
+        both = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2)
+        first = np.where(both, shards[a], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == shard
+        first &= (np.minimum(block[a], block[b]) == left) & (np.maximum(block[a], block[b]) == right)
+        weight = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
     linked = (weight > 0) | (label != np.arange(len(ids)))
     return pd.DataFrame({"id": ids[linked], "links": weight[linked].astype(np.int64), "low": ids[label[linked]]})
 
 
+def spread_out(x: np.ndarray, least: float) -> np.ndarray:
+    """The unit vectors, in their order, without those in twice the link range of one kept before."""
+    alike, kept = np.cos(min(np.pi, 2 * np.arccos(min(1.0, least)))), x[:0]
+    for at in range(0, len(x), 256):
+        part = x[at : at + 256]
+        part = part[(part @ kept.T < alike).all(axis=1)]
+        near, chosen = part @ part.T >= alike, []
+        for i in range(len(part)):
+            if not near[i, chosen].any():
+                chosen.append(i)
+        kept = np.concatenate([kept, part[chosen]])
+    return kept
+
+
+def _first(centres: np.ndarray, most: int) -> np.ndarray:
+    """At most so many centres; one, if every vector would join the shards of all."""
+    return centres[: most if min(most, len(centres)) > OVERLAP else 1]
+
+
+def _centres(nodes: DataFrame, least: float) -> dict[int, np.ndarray]:
+    """Centres for the vectors of each length."""
+    sizes = {r["n"]: r["count"] for r in nodes.groupBy(F.size("vector").alias("n")).count().collect()}
+    centres = {}
+    for n, count in sizes.items():
+        wanted = min(-(-count * OVERLAP // SHARD), MAX_CENTRES * count // sum(sizes.values()))
+        centres[n] = np.zeros((1, n), dtype=np.float32)
+        if wanted > OVERLAP:
+            chosen = nodes.where(F.size("vector") == n).orderBy(F.xxhash64("id")).limit(wanted).select("vector").collect()
+            centres[n] = _first(spread_out(_unit(pd.Series([r["vector"] for r in chosen])).astype(np.float32), least), wanted)
+    return centres
+
+
+def _place(nodes: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+    """Add the ``shards`` of each vector: its nearest centres among those of its length."""
+    starts = np.cumsum([0] + [len(c) for c in centres.values()]).tolist()
+    shared = nodes.sparkSession.sparkContext.broadcast({n: (start, c) for start, (n, c) in zip(starts, centres.items())})
+
+    @F.pandas_udf("array<long>")
+    def nearest(batch: pd.Series) -> pd.Series:
+        found, lengths = [None] * len(batch), batch.map(len).to_numpy()
+        for n in np.unique(lengths).tolist():
+            start, own = shared.value[n]
+            rows, overlap = np.flatnonzero(lengths == n), min(OVERLAP, len(own))
+            for i in range(0, len(rows), 1024):
+                likeness = _unit(batch.iloc[rows[i : i + 1024]]).astype(np.float32) @ own.T
+                places = np.sort(start + np.argpartition(-likeness, overlap - 1, axis=1)[:, :overlap], axis=1)
+                for row, place in zip(rows[i : i + 1024], places.tolist()):
+                    found[row] = place
+        return pd.Series(found)
+
+    return nodes.withColumn("shards", nearest("vector"))
+
+
+def links_in_shards(placed: DataFrame, n: int, least: float) -> float:
+    """Share of the links of some vectors of length ``n``, searched among all, whose two ends share a shard.
+
+    The smaller of two shares counts: that of all these links, and the mean over the vectors.
+    """
+    same = placed.where(F.size("vector") == n).select("id", "vector", "shards")
+    some = same.orderBy(F.xxhash64("id", F.lit(1))).limit(PLACED).toPandas()
+    shared = placed.sparkSession.sparkContext.broadcast((some["id"].to_numpy(), _unit(some["vector"]).astype(np.float32), np.array(some["shards"].tolist())))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, x, shards = shared.value
+        links, met = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+        for batch in batches:
+            a, b = np.nonzero(_unit(batch["vector"]).astype(np.float32) @ x.T >= least)
+            other = batch["id"].to_numpy()[a] != ids[b]
+            a, b = a[other], b[other]
+            own = np.array(batch["shards"].tolist())
+            together = (own[a][:, :, None] == shards[b][:, None, :]).any(axis=(1, 2))
+            links += np.bincount(b, minlength=len(ids))
+            met += np.bincount(b[together], minlength=len(ids))
+        yield pd.DataFrame({"id": ids, "links": links, "met": met})
+
+    sums = same.mapInPandas(count, "id long, links long, met long").groupBy("id").agg(F.sum("links").alias("links"), F.sum("met").alias("met"))
+    found = sums.where("links > 0").toPandas()
+    return min(found["met"].sum() / found["links"].sum(), (found["met"] / found["links"]).mean()) if len(found) else 1.0
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """For every row of (vec_id, embedding): vec_id, n_links, component_id and kept.
 
@@ -178,7 +298,6 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     that are null, zero, hold a null or non-finite component, or are not as
     long as most, link with nothing.  Equal vectors are searched as one.
     """
-    spark = vectors.sparkSession
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     rows = stored(vectors.select("vec_id", "embedding").withColumn("usable", F.coalesce((norm > 0) & (norm < float("inf")) & ~F.isnan(norm), F.lit(False))), "vectors")
     length = rows.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -186,20 +305,14 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     nodes = stored(
         rows.where(usable).groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct_vectors"
     )
-    n = nodes.count()
-    wanted = min(MAX_CENTRES, -(-n * OVERLAP // SHARD))
-    chosen = nodes.orderBy(F.xxhash64("id")).limit(max(wanted, 1))
-    centres = [r["vector"] for r in chosen.select("vector").collect()]
-    shared = spark.sparkContext.broadcast(_unit(pd.Series(centres)).astype(np.float32) if centres else np.zeros((0, 0)))
-    overlap = min(OVERLAP, max(len(centres), 1))
-
-    @F.pandas_udf("array<long>")
-    def nearest(batch: pd.Series) -> pd.Series:
-        x = _unit(batch).astype(np.float32)
-        found = [np.argpartition(-(x[i : i + 1024] @ shared.value.T), overlap - 1, axis=1)[:, :overlap] for i in range(0, len(x), 1024)]
-        return pd.Series([sorted(row) for part in found for row in part.tolist()])
-
-    placed = stored(nodes.withColumn("shards", nearest("vector")).withColumn("shard", F.explode("shards")), "vector_shards")
+    centres = _centres(nodes, least)
+    while True:
+        shards = stored(_place(nodes, centres), "vector_shards")
+        apart = [n for n, own in centres.items() if len(own) > 1 and links_in_shards(shards, n, least) < RECALL]
+        if not apart:
+            break
+        centres |= {n: _first(centres[n], len(centres[n]) // 2) for n in apart}
+    placed = shards.withColumn("shard", F.explode("shards"))
     sizes = placed.groupBy("shard").agg(F.expr(f"cast(ceil(count(*) / {4 * SHARD}) as int)").alias("blocks"))
     members = placed.join(F.broadcast(sizes), "shard").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
     lists = members.groupBy("shard", "block").applyInPandas(_build, "id long, near array<long>")

@@ -96,6 +96,17 @@ def test_vector_links_reach_nine_tenths_of_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_a_large_dense_group_is_searched_whole(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=64) + rng.normal(size=(9000, 64)) * 0.2
+    x = np.concatenate([x, rng.normal(size=(3000, 64))]).astype("f4")
+    found = near_duplicates(spark.createDataFrame(enumerate(x.tolist()), "vec_id long, embedding array<float>")).toPandas().sort_values("vec_id")
+    y = x / np.linalg.norm(x, axis=1, keepdims=True)
+    truth = sum((y[i : i + 1000] @ y.T >= 0.95).sum() for i in range(0, len(y), 1000)) - len(y)
+    assert 0.9 * truth <= found["n_links"].sum() <= 1.0001 * truth
+    assert (found["component_id"][:9000] == 0).mean() > 0.99
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert near_duplicates(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first().kept
