@@ -295,15 +295,14 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     ``n_links`` counts the other vectors with a cosine of ``least`` or more,
     ``component_id`` is the smallest vec_id reachable over such links, and
     ``kept`` marks the rows that are their own component's smallest.  Vectors
-    that are null, zero, hold a null or non-finite component, or are not as
-    long as most, link with nothing.  Equal vectors are searched as one.
+    that are null, zero, or hold a null or non-finite component link with
+    nothing, the others with vectors of their own length.  Equal vectors are
+    searched as one.
     """
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     rows = stored(vectors.select("vec_id", "embedding").withColumn("usable", F.coalesce((norm > 0) & (norm < float("inf")) & ~F.isnan(norm), F.lit(False))), "vectors")
-    length = rows.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.col("usable") & (F.size("embedding") == (length["n"] if length else 0))
     nodes = stored(
-        rows.where(usable).groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct_vectors"
+        rows.where("usable").groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct_vectors"
     )
     centres = _centres(nodes, least)
     while True:
@@ -328,6 +327,6 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         .join(parts, F.col("id") == F.col("node"), "left")
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    named = rows.where(usable).join(found, F.col("embedding") == F.col("vector")).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    named = rows.where("usable").join(found, F.col("embedding") == F.col("vector")).select("vec_id", "n_links", "component_id")
+    alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return named.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))

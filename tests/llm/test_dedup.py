@@ -107,6 +107,16 @@ def test_a_large_dense_group_is_searched_whole(spark):
     assert (found["component_id"][:9000] == 0).mean() > 0.99
 
 
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    rng = np.random.default_rng(13)
+    long, short = rng.normal(size=(1600, 12)), rng.normal(size=(1550, 8))
+    vectors = [*long.tolist(), *short.tolist(), *(short[:50] * 2 + 0.001).tolist(), [1.0, 2.0], [2.0, 4.0], [-1.0, 2.0]]
+    found = near_duplicates(spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<float>")).toPandas().set_index("vec_id").sort_index()
+    assert len(found) == len(vectors)
+    assert (found["n_links"][3150:3200] > 0).all() and not found["kept"][3150:3200].any()
+    assert found.loc[3200:, "n_links"].tolist() == [1, 1, 0] and found.loc[3200:, "component_id"].tolist() == [3200, 3200, 3202]
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert near_duplicates(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first().kept
