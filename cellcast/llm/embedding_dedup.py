@@ -10,8 +10,9 @@ of a vector from all its shards are united.  A greedy search then walks from
 the shard's medoid to each vector and, once within range, expands through
 everything in range.  Links are verified in double precision.  A shard audits
 its search against brute force on some of its vectors and widens it until
-enough of their links are found.  Where the links are too many to hold, blocks of
-vectors are compared whole and only the sums are kept.
+enough of their links are found.  Where the widest search still misses too many,
+or the links are too many to hold, blocks of vectors are compared whole and only
+the sums are kept.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ MAX_CENTRES = 8192  # bound of the centres that travel with the tasks
 OVERLAP = 3  # shards of each vector
 NEAREST, RANDOM, DEGREE = 40, 8, 24  # candidates and length of a pruned list
 ALPHA = 1.2  # how much nearer a kept neighbour must be to stand in for another
-BEAM, AUDITED, RECALL = 8, 64, 0.98
+BEAMS, AUDITED, RECALL = (8, 16, 32, 64), 64, 0.98
 PLACED = 512  # vectors whose links are looked up among all vectors, to audit the shards
 MOST_HITS = 1 << 22  # links, in both directions, that a search may hold
 
@@ -124,15 +125,20 @@ def search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float,
 def audited_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray] | None:
     """Search for all vectors, with a wider beam while an audit against brute force misses too many links.
 
-    None if the links are too many to hold.
+    None if the widest beam misses too many as well, or if the links are too many to hold.
     """
     some = np.unique(np.linspace(0, len(x) - 1, AUDITED).astype(int))
-    truth = (x[some] @ x.T >= least).sum()
+    linked = x[some] @ x.T >= least
+    linked[np.arange(len(some)), some] = False
+    truth = linked.sum()
     if truth * len(x) > MOST_HITS * len(some):
         return None
-    beam = BEAM
-    while beam < 8 * BEAM and len(search(x, graph, some, least, beam)[0]) < RECALL * truth:
-        beam *= 2
+    for beam in BEAMS:
+        a, b = search(x, graph, some, least, beam)
+        if (some[a] != b).sum() >= RECALL * truth:
+            break
+    else:
+        return None
     parts = [np.arange(i, min(i + 1024, len(x))) for i in range(0, len(x), 1024)]
     found = [search(x, graph, part, least, beam) for part in parts]
     return np.concatenate([part[a] for part, (a, _) in zip(parts, found)]), np.concatenate([b for _, b in found])
@@ -180,11 +186,14 @@ def _links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     at = np.searchsorted(ids, near).clip(max=len(ids) - 1)
     held = ids[at] == near
     ends = np.unique(np.concatenate([np.stack([who[held], at[held]]), np.stack([at[held], who[held]])], axis=1), axis=1)
-    # United lists, links in both directions; the widest list sets the width.
+    # United lists, links in both directions, nearest first; the widest list sets the width.
+    far = np.concatenate([-np.einsum("nd,nd->n", x[a], x[b]) for a, b in (ends[:, i : i + 65536] for i in range(0, max(1, ends.shape[1]), 65536))])
+    ends = ends[:, np.lexsort((far, ends[0]))]
     degree = np.bincount(ends[0], minlength=len(ids))
-    graph = np.full((len(ids), max(1, degree.max(initial=0))), -1)
-    graph[ends[0], np.arange(ends.shape[1]) - np.repeat(np.cumsum(degree) - degree, degree)] = ends[1]
-    graph = graph[:, : 4 * DEGREE]
+    place = np.arange(ends.shape[1]) - np.repeat(np.cumsum(degree) - degree, degree)
+    ends, place = ends[:, place < 4 * DEGREE], place[place < 4 * DEGREE]
+    graph = np.full((len(ids), place.max(initial=0) + 1), -1)
+    graph[ends[0], place] = ends[1]
     # A pair that meets in several shards is counted in the first they share, and within a
     # shard of several blocks only where its own two blocks are paired.
     shards, shard, copies = np.array(rows["shards"].tolist()), rows["shard"].iloc[0], rows["copies"].to_numpy()

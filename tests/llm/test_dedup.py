@@ -1,12 +1,13 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
 from cellcast.llm import exact_dedup, simhash
 from cellcast.llm.components import connected_components
-from cellcast.llm.embedding_dedup import near_duplicates
+from cellcast.llm.embedding_dedup import _links, near_duplicates
 from tests.llm.conftest import TEXTS
 
 
@@ -117,6 +118,13 @@ def test_vectors_of_every_length_are_searched_among_their_own(spark):
     assert found.loc[3200:, "n_links"].tolist() == [1, 1, 0] and found.loc[3200:, "component_id"].tolist() == [3200, 3200, 3202]
 
 
+def test_links_that_the_graph_does_not_lead_to_are_found():
+    x = np.random.default_rng(17).normal(size=(100, 16)).repeat(2, axis=0)
+    rows = pd.DataFrame({"id": range(200), "vector": list(x), "near": [np.zeros(0, dtype=int)] * 200, "shards": [[0]] * 200})
+    found = _links(rows.assign(shard=0, block=0, left=0, right=0, copies=1), 0.95)
+    assert found["links"].tolist() == [1] * 200 and found["low"].tolist() == [i - i % 2 for i in range(200)]
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert near_duplicates(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first().kept
