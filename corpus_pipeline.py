@@ -14,10 +14,14 @@ from cellcast.llm.common import documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told."""
+    """Drop documents without a letter; those without a language get the predicted one.
+
+    It stays null if no document has a language to learn from.
+    """
     model = language_id.fit(docs)
-    found = docs.withColumn("_language", language_id.language(F.col("text"), model))
-    return found.where(F.col("_language.lang_pred") != language_id.UNKNOWN).drop("_language")
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_language", language_id.language(F.col("text"), model))
+    predicted = F.nullif(F.col("_language.lang_pred"), F.lit(language_id.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).drop("_language")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
