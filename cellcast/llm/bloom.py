@@ -47,12 +47,12 @@ class BloomFilter:
         return rows.select(*names, found.alias(name))
 
 
-def without_ids(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in the only column of ``gone``.
+def without_ids(docs: DataFrame, gone: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is not in the only column of ``gone``.
 
     Only documents that hit a Bloom filter of these ids are shuffled.
     """
     gone = gone.select(F.col(gone.columns[0]).alias("_gone"))
-    marked = BloomFilter.of(gone).mark(docs, F.col("doc_id"), "_maybe")
-    held = marked.where("_maybe").join(gone, F.expr("doc_id <=> _gone"), "left_anti")
+    marked = BloomFilter.of(gone).mark(docs, F.col(key), "_maybe")
+    held = marked.where("_maybe").join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_anti")
     return marked.where("not _maybe").unionByName(held).drop("_maybe")

@@ -175,6 +175,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents, with all their columns, of which one stays from each group: the smallest doc_id."""
-    marked = near_duplicates(docs, words, distance)
-    return without_ids(docs, marked.where("not (doc_id <=> component_id)").select("doc_id"))
+    """The documents, with all their columns, of which exactly one row stays from each group: the smallest doc_id.
+
+    Rows are told apart by their number, so null and repeated ids do no harm.
+    An input column named ``_row`` is not returned.
+    """
+    rows = stored(docs.drop("_row").withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    marked = near_duplicates(rows.select(order.alias("doc_id"), "text"), words, distance)
+    return without_ids(rows, marked.where("doc_id._row <> component_id._row").select("doc_id._row"), "_row").drop("_row")

@@ -74,6 +74,14 @@ def test_near_copies_leave_one_document(odd_docs):
     assert sorted({r.doc_id for r in left.collect()}) == [1, 3, 5, 6, 8, 9]
 
 
+def test_near_copies_are_removed_by_row_not_by_id(spark):
+    # Texts made up for the test.
+    one, two, three = ("a quick brown fox runs far", "some other words stand here today", "nothing like the rest at all")
+    rows = [(1, one), (None, one.upper()), (None, two), (5, three), (5, one), (7, two + " "), (9, three)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, one), (5, three), (7, two + " ")]
+
+
 def test_a_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
