@@ -15,7 +15,9 @@ from cellcast.llm import (
     katz,
     language_id,
     packing,
+    page_text,
     simhash,
+    source_divergence,
     url_rules,
 )
 from cellcast.llm.common import documents, id_fold
@@ -94,3 +96,14 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a bigram model; one id fold of ten is held out of training."""
     return katz.score_documents(documents(spark, data_dir), id_fold(F.col("doc_id"), 10) == 0, order=2)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the template of its site."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return page_text.extract_text(pages)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(documents(spark, data_dir))
