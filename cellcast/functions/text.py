@@ -17,7 +17,7 @@ TRUE_WORDS = ("true", "yes", "allowed", "1")
 
 # Plain decimal or exponent number with an optional sign.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
+INFINITIES = {"inf": float("inf"), "-inf": float("-inf")}
 
 # Text tokens a CSV reader with default settings treats as missing.
 NA_TOKENS = (
@@ -45,17 +45,14 @@ def flag_to_int(c: Column) -> Column:
 def to_number(c: Column) -> Column:
     """Numeric text to double after trimming ASCII white space; else null.
 
-    Commas, units, letters, 'NaN' and inner no-break spaces give null; 'inf'
-    and '-inf' give infinities.
+    Commas, units, letters, 'NaN' and inner no-break spaces give null; only
+    'inf' and '-inf' give infinities.
     """
     t = F.regexp_replace(c, rf"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
-    low = F.lower(t)
-    return (
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .when(low.rlike(INFINITY_PATTERN) & low.startswith("-"), F.lit(float("-inf")))
-        .when(low.rlike(INFINITY_PATTERN), F.lit(float("inf")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    number = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    for text, value in INFINITIES.items():
+        number = number.when(t == text, F.lit(value))
+    return number
 
 
 def null_na_tokens(c: Column) -> Column:

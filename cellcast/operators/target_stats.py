@@ -81,55 +81,47 @@ def target_encode_composite(
     return out.select(*rows.columns, F.coalesce("_m", "_gmean").alias(out_col))
 
 
+def fold_means(train: DataFrame, keys: list[str], fold: str = "fold") -> DataFrame:
+    """One row per key with its mean target outside each fold, and over all rows.
+
+    Returns the keys, ``outside`` (an array: element k is the mean over the
+    other folds, null if they hold no target) and ``overall``.  Each mean adds
+    up the sums of the other folds and never subtracts its own, so a fold's
+    labels cannot reach its own element.  Without keys there is a single row.
+    """
+    y, folds = target(), range(1, NFOLDS + 1)
+    sums = [F.coalesce(F.sum(F.when(F.col(fold) == k, y)), F.lit(0.0)) for k in folds]
+    counts = [F.count(F.when(F.col(fold) == k, y)) for k in folds]
+    groups = train.groupBy(*keys).agg(F.array(*sums).alias("_s"), F.array(*counts).alias("_c"))
+
+    def mean(kept: list[int]) -> Column:
+        s, c = (sum((F.col(a)[k - 1] for k in kept[1:]), F.col(a)[kept[0] - 1]) for a in ("_s", "_c"))
+        return F.try_divide(s, c)
+
+    outside = F.array(*[mean([j for j in folds if j != k]) for k in folds])
+    return groups.select(*keys, outside.alias("outside"), mean(list(folds)).alias("overall"))
+
+
 def out_of_fold_mean(
     rows: DataFrame, train: DataFrame, keys: list[str], out_col: str, fold: str = "fold",
 ) -> DataFrame:
     """Leak-free mean target per key.
 
-    A train row in fold k (``fold`` not null) gets the mean over train rows
-    with the same keys outside fold k, else the mean of all train rows outside
-    fold k.  Rows with a null fold (test rows) get the full-train key mean,
-    else the global mean.  One aggregation by (keys, fold) feeds every fold.
+    A row in fold k gets the mean over train rows with the same keys outside
+    fold k, else the mean of all train rows outside fold k.  Rows with a null
+    fold (test rows) get the mean of all their key's train rows, else the
+    global mean.  One aggregation and one join serve every fold.
     """
-    y = target()
-    nonnull = F.lit(True)
+    known = train
     for k in keys:
-        nonnull = nonnull & F.col(k).isNotNull()
-    per_fold = (
-        train.where(nonnull).groupBy(*keys, fold)
-        .agg(F.sum(y).alias("_s"), F.count(y).alias("_c"))
-    )
-    totals = per_fold.groupBy(*keys).agg(F.sum("_s").alias("_tot_s"), F.sum("_c").alias("_tot_c"))
-    fold_tot = train.groupBy(fold).agg(F.sum(y).alias("_fs"), F.count(y).alias("_fc"))
-    grand = fold_tot.agg(F.sum("_fs").alias("_grand_s"), F.sum("_fc").alias("_grand_c"))
-    # Per (fold) global fallback: up to NFOLDS rows plus a null-fold row.
-    fold_glob = fold_tot.crossJoin(grand).select(
-        F.col(fold).alias("_gf"),
-        F.try_divide(F.col("_grand_s") - F.col("_fs"), F.col("_grand_c") - F.col("_fc")).alias("_gout"),
-    )
-    grand_mean = grand.select((F.col("_grand_s") / F.col("_grand_c")).alias("_gall"))
-    oof = per_fold.join(totals, keys).select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col(fold).alias("_of"),
-        F.when(F.col("_tot_c") - F.col("_c") > 0, (F.col("_tot_s") - F.col("_s")) / (F.col("_tot_c") - F.col("_c"))).alias("_oof"),
+        known = known.where(F.col(k).isNotNull())
+    per_key = fold_means(known, keys, fold).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("outside").alias("_outside"), F.col("overall").alias("_overall")
     )
-    full = totals.select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys],
-        F.when(F.col("_tot_c") > 0, F.col("_tot_s") / F.col("_tot_c")).alias("_full"),
-    )
-    cond_o = F.col(fold) == F.col("_of")
-    cond_t = F.lit(True)
-    for k in keys:
-        cond_o = cond_o & (rows[k] == F.col(f"_o_{k}"))
-        cond_t = cond_t & (rows[k] == F.col(f"_t_{k}"))
-    # Without a fold the row takes the full-train mean; with one, the oof mean.
-    out = (
-        rows.join(oof, cond_o, "left")
-        .join(full, cond_t & F.col(fold).isNull(), "left")
-        .join(F.broadcast(fold_glob), F.col(fold) == F.col("_gf"), "left")
-        .crossJoin(F.broadcast(grand_mean))
+    everywhere = fold_means(train, [], fold).select(F.col("outside").alias("_outside_all"), F.col("overall").alias("_overall_all"))
+    same = [rows[k] == per_key[f"_k_{k}"] for k in keys]
+    out = rows.join(per_key, same, "left").crossJoin(F.broadcast(everywhere))
+    value = F.when(F.col(fold).isNull(), F.coalesce("_overall", "_overall_all")).otherwise(
+        F.coalesce(F.get("_outside", F.col(fold) - 1), F.get("_outside_all", F.col(fold) - 1))
     )
-    value = F.when(
-        F.col(fold).isNull(), F.coalesce("_full", "_gall")
-    ).otherwise(F.coalesce("_oof", "_gout"))
     return out.select(*rows.columns, value.alias(out_col))

@@ -251,14 +251,11 @@ def raw_observation_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_number(x: str) -> str:
-    from cellcast.functions.text import ASCII_SPACE, INFINITY_PATTERN, NUMBER_PATTERN
+    from cellcast.functions.text import ASCII_SPACE, INFINITIES, NUMBER_PATTERN
 
     t = f"regexp_replace({x}, '^{ASCII_SPACE}+|{ASCII_SPACE}+$', '', 'g')"
-    return (
-        f"CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) "
-        f"WHEN regexp_matches(lower({t}), '{INFINITY_PATTERN}') AND starts_with(lower({t}), '-') THEN '-inf'::DOUBLE "
-        f"WHEN regexp_matches(lower({t}), '{INFINITY_PATTERN}') THEN 'inf'::DOUBLE END"
-    )
+    infinities = ", ".join(f"'{text}'" for text in INFINITIES)
+    return f"CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') OR {t} IN ({infinities}) THEN TRY_CAST({t} AS DOUBLE) END"
 
 
 NUMERIC_COERCE_SQL = f"SELECT split, Index, {_sql_number('Temperature')} AS Temperature FROM ({SQL_ROWS}) r"

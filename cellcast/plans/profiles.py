@@ -222,17 +222,14 @@ SQL_FOLD = "CAST(1 + (CAST(('0x' || substr(md5('42:' || CAST(Index AS VARCHAR)),
 def _sql_oof(key_expr: str, out: str) -> str:
     return f"""
 t AS (SELECT {key_expr} AS k, {SQL_FOLD} AS fold, {Y} AS y FROM demand_train),
-kf AS (SELECT k, fold, sum(y) AS s, count(y) AS c FROM t WHERE k IS NOT NULL GROUP BY k, fold),
-kt AS (SELECT k, sum(s) AS S, sum(c) AS C FROM kf GROUP BY k),
-ft AS (SELECT fold, sum(y) AS s, count(y) AS c FROM t GROUP BY fold),
-gt AS (SELECT sum(s) AS S, sum(c) AS C FROM ft),
+f AS (SELECT CAST(range AS INT) AS fold FROM range(1, 6) UNION ALL SELECT NULL),
+km AS (SELECT t.k, f.fold, avg(y) FILTER (WHERE f.fold IS NULL OR t.fold <> f.fold) AS m
+       FROM t CROSS JOIN f WHERE t.k IS NOT NULL GROUP BY t.k, f.fold),
+gm AS (SELECT f.fold, avg(y) FILTER (WHERE f.fold IS NULL OR t.fold <> f.fold) AS m FROM t CROSS JOIN f GROUP BY f.fold),
 r AS (SELECT split, Index, {key_expr} AS k, CASE WHEN split = 'train' THEN {SQL_FOLD} END AS fold FROM ({SQL_ROWS}) x)
-SELECT r.split, r.Index, r.fold,
-  CASE WHEN r.fold IS NULL THEN coalesce(CASE WHEN kt.C > 0 THEN kt.S / kt.C END, gt.S / gt.C)
-       ELSE coalesce(CASE WHEN kt.C - kf.c > 0 THEN (kt.S - kf.s) / (kt.C - kf.c) END,
-                     (gt.S - ft.s) / (gt.C - ft.c)) END AS {out}
-FROM r LEFT JOIN kt ON r.k = kt.k LEFT JOIN kf ON r.k = kf.k AND r.fold = kf.fold
-LEFT JOIN ft ON r.fold = ft.fold CROSS JOIN gt
+SELECT r.split, r.Index, r.fold, coalesce(km.m, gm.m) AS {out}
+FROM r LEFT JOIN km ON r.k = km.k AND r.fold IS NOT DISTINCT FROM km.fold
+LEFT JOIN gm ON r.fold IS NOT DISTINCT FROM gm.fold
 """
 
 

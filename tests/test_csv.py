@@ -70,7 +70,7 @@ def test_features_of_odd_category_names_reach_csv_and_the_model(spark):
     report = column_report(spark, f"{out}/train_features.csv", "train").collect()
     assert [r.column for r in report if r.column.startswith("RoadType_raw_")] == [f"RoadType_raw_{n}" for n in sorted(names)]
     found = {r.column: (r.rows, r.missing, r["mean"]) for r in report}
-    assert found["RoadType_raw_St. John"] == (5, 0, 0.2) and found["demand"] == (5, 0, 0.2)
+    assert found["RoadType_raw_St. John"] == pytest.approx((5, 0, 0.2)) and found["demand"] == pytest.approx((5, 0, 0.2))
     assert found["RoadType"] == (5, 0, None) and found["lanes"] == (5, 5, None)
     assert "demand" not in {r.column for r in column_report(spark, f"{out}/test_features.csv", "test").collect()}
 

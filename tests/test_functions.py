@@ -78,12 +78,12 @@ def test_clean_category(spark):
 
 def test_to_number(spark):
     values = ["27.5", " 27.5 ", "1e1", "+4", ".5", "inf", "-inf", "27,5", "28C", "err",
-              " 27.5", "", "NaN", "NA", None, "\t3\t", "5."]
+              " 27.5", "", "NaN", "NA", None, "\t3\t", "5.", "Infinity", "+INF", "+inf"]
     got = _one_col(spark, values, to_number)
     assert got[:5] == [27.5, 27.5, 10.0, 4.0, 0.5]
     assert got[5] == math.inf and got[6] == -math.inf
     assert got[7:15] == [None] * 8
-    assert got[15:] == [3.0, 5.0]
+    assert got[15:] == [3.0, 5.0, None, None, None]
 
 
 def test_cyclical(spark):

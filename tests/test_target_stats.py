@@ -43,5 +43,28 @@ def test_out_of_fold_mean_never_sees_own_label(spark):
     before = run(base)
     changed = [dict(r, demand=0.99) if r["Index"] == 7 else r for r in base]
     after = run(changed)
-    assert after[7] == pytest.approx(before[7])
+    assert after[7] == before[7]
     assert any(after[i] != pytest.approx(before[i]) for i in after if i != 7)
+
+
+def test_out_of_fold_mean_of_a_fold_without_labels(spark):
+    rows = [
+        dict(Index=1, geohash="a", demand=None), dict(Index=2, geohash="a", demand=0.2),
+        dict(Index=3, geohash="a", demand=0.6), dict(Index=4, geohash="b", demand=0.9),
+    ]
+    train = train_rows(spark, rows).withColumn("fold", F.col("Index").cast("int"))
+    asked = train.unionByName(train.where("Index = 2").withColumn("fold", F.lit(None).cast("int")))
+    got = {(r.Index, r.fold): r.oof for r in ts.out_of_fold_mean(asked, train, ["geohash"], "oof").collect()}
+    assert got[1, 1] == pytest.approx(0.4) and got[2, 2] == pytest.approx(0.6)
+    assert got[2, None] == pytest.approx(0.4)
+    # No other fold holds cell b: the mean of everything outside fold 4.
+    assert got[4, 4] == pytest.approx(0.4)
+
+
+def test_out_of_fold_mean_is_exactly_the_same_whatever_a_row_holds_itself(spark):
+    def own(demand):
+        rows = [dict(Index=i, geohash="a", demand=0.5) for i in (1, 2, 3)] + [dict(Index=4, geohash="a", demand=demand)]
+        train = train_rows(spark, rows).withColumn("fold", F.col("Index").cast("int"))
+        return {r.Index: r.oof for r in ts.out_of_fold_mean(train, train, ["geohash"], "oof").collect()}[4]
+
+    assert own(0.1) == own(0.9) == 0.5
