@@ -26,7 +26,7 @@ from cellcast.llm.url_rules import url_host
 # An element belongs to the template if so many different pages of the host have it, and such a share of them.
 MIN_PAGES = 3
 MIN_SHARE = 0.05
-SALTS = 32  # parts of a key in the join of elements and templates
+PARTS = 8  # of a key in the joins of elements and pages with templates
 
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
 # A tag that the page's end cuts off is no text.
@@ -172,28 +172,30 @@ def page_elements(html: str) -> PageElements:
     return page
 
 
-_ELEMENTS = "lines string, page long, hash array<long>, first array<int>, end array<int>, declared array<boolean>"
+_ELEMENTS = "page long, hash array<long>, first array<int>, end array<int>"
 
 
-def _parsed(pages: pd.Series) -> pd.DataFrame:
+def _elements(pages: pd.Series) -> pd.DataFrame:
     rows = []
     for html in pages:
         found = page_elements(html or "")
-        lines = "\n".join(found.blocks)
-        hashes, firsts, ends, declared = zip(*found.found) if found.found else ((), (), (), ())
-        rows.append((lines, xxhash.xxh64_intdigest(lines) - (1 << 63), hashes, firsts, ends, declared))
-    return pd.DataFrame(rows, columns=["lines", "page", "hash", "first", "end", "declared"])
+        hashes, firsts, ends, _ = zip(*found.found) if found.found else ((), (), (), ())
+        rows.append((xxhash.xxh64_intdigest("\n".join(found.blocks)) - (1 << 63), hashes, firsts, ends))
+    return pd.DataFrame(rows, columns=["page", "hash", "first", "end"])
 
 
-def _remaining(lines: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.Series:
-    """The lines outside all ranges, joined by a space."""
+def _main_text(pages: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.Series:
+    """The blocks outside all declared elements and the given ranges, joined by a space."""
     texts = []
-    for text, first, end in zip(lines, firsts, ends):
-        blocks = text.split("\n")
-        edges = np.zeros(len(blocks) + 1, dtype=np.int64)
-        np.add.at(edges, np.asarray(first, dtype=np.int64), 1)
-        np.add.at(edges, np.asarray(end, dtype=np.int64), -1)
-        texts.append(" ".join(b for b, depth in zip(blocks, np.cumsum(edges)) if not depth))
+    for html, first, end in zip(pages, firsts, ends):
+        page = page_elements(html or "")
+        edges = np.zeros(len(page.blocks) + 1, dtype=np.int64)
+        declared = [(a, b) for _, a, b, declared in page.found if declared]
+        recurring = zip(first, end) if first is not None else ()
+        for a, b in (*declared, *recurring):
+            edges[a] += 1
+            edges[b] -= 1
+        texts.append(" ".join(b for b, depth in zip(page.blocks, np.cumsum(edges)) if not depth))
     return pd.Series(texts, dtype=object)
 
 
@@ -218,18 +220,19 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
     pages, and pages without a host are only rid of declared elements.
     """
     kept = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    rows = pages.select(F.struct(*kept).alias("kept"), url_host(F.col("url")).alias("host"), F.pandas_udf(_parsed, _ELEMENTS)("html").alias("found"))
-    rows = stored(rows.select("kept", "host", "found.*", F.monotonically_increasing_id().alias("row")), "page_elements")
-    elements = rows.where("host <> ''").select("row", "host", "page", F.expr("inline(arrays_zip(hash, first, end))"))
-    # A template of a large host meets very many elements: both sides are dealt over parts of the key.
-    templates = site_templates(elements, min_pages, min_share).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    recurring = elements.withColumn("salt", (F.col("row") % SALTS).cast("int")).join(templates, ["host", "hash", "salt"])
-    deleted = recurring.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("deleted"))
-
-    def ranges(side: str):
-        declared = F.transform(F.filter(F.arrays_zip(side, "declared"), lambda e: e["declared"]), lambda e: e[side])
-        return F.concat(declared, F.coalesce(F.col(f"deleted.{side}"), F.array().cast("array<int>")))
-
-    text = F.pandas_udf(_remaining, "string")("lines", ranges("first"), ranges("end"))
-    found = rows.join(deleted, "row", "left").select("kept.*", text.alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    # Pages are parsed twice: their hashes are small to keep, their texts are not.
+    content = F.xxhash64("html")
+    hosted = pages.select(url_host(F.col("url")).alias("host"), content.alias("content"), "html").where("host <> ''")
+    found = hosted.select("host", "content", F.pandas_udf(_elements, _ELEMENTS)("html").alias("found"))
+    elements = stored(found.select("host", "content", "found.page", F.expr("inline(arrays_zip(found.hash, found.first, found.end))")), "page_elements")
+    # A large host has very many elements, and a page may have very many copies: keys are dealt over parts.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    templates = site_templates(elements, min_pages, min_share).select("*", parts)
+    recurring = elements.withColumn("part", F.pmod("content", F.lit(PARTS)).cast("int")).join(templates, ["host", "hash", "part"])
+    deleted = recurring.groupBy("host", "content").agg(F.collect_set(F.struct("first", "end")).alias("deleted")).select("*", parts)
+    rows = pages.select(
+        F.struct(*kept).alias("kept"), "html", url_host(F.col("url")).alias("host"), content.alias("content"),
+        (F.monotonically_increasing_id() % PARTS).cast("int").alias("part"),
+    ).join(deleted, ["host", "content", "part"], "left")
+    text = F.pandas_udf(_main_text, "string")("html", "deleted.first", "deleted.end")
+    return rows.select("kept.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
