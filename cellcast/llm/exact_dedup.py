@@ -37,8 +37,13 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "keep_id", "group_size", "text_sha256"]
     alone = rows.where("not _again").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}).select(names)
     shared = rows.where("_again")
-    groups = shared.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    marked = alone.unionByName(shared.join(groups, "text_sha256").select(names))
+    groups = stored(shared.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "text_groups")
+    # Joined by hash, all copies of a text meet in one task.  Groups that hold a thousandth of the rows are
+    # at most a thousand: these go to the rows, wherever they are.
+    least = (groups.agg(F.sum("group_size")).first()[0] or 0) / 1000
+    common = F.broadcast(groups.where(F.col("group_size") >= least))
+    others = shared.join(common.select("text_sha256"), "text_sha256", "left_anti").join(groups, "text_sha256")
+    marked = alone.unionByName(shared.join(common, "text_sha256").select(names)).unionByName(others.select(names))
     return marked.select(*names[:3], F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
 
 

@@ -93,17 +93,20 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                 found = ngram_shares(text)
                 n, first, second = sums.get(lang, (0, 0.0, 0.0))
                 sums[lang] = [n + 1, first + found, second + found**2]
-        yield pd.DataFrame({
-            "lang": list(sums), "n": [v[0] for v in sums.values()],
-            "first": [v[1] for v in sums.values()], "second": [v[2] for v in sums.values()],
-        })
+        if sums:
+            yield pd.DataFrame([(lang, *v) for lang, v in sums.items()], columns=["lang", "n", "first", "second"])
 
-    parts = chosen.repartition(16).mapInPandas(profiles, "lang string, n long, first array<double>, second array<double>").toPandas()
+    def added(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"lang": parts["lang"][:1], "n": parts["n"].sum(), "first": [parts["first"].sum()], "second": [parts["second"].sum()]})
+
+    # One row for each language reaches the driver.
+    schema = "lang string, n long, first array<double>, second array<double>"
+    parts = chosen.repartition(16).mapInPandas(profiles, schema).groupBy("lang").applyInPandas(added, schema).toPandas()
     count, mean, spread = {}, {}, np.zeros(FEATURES)
     for name, part in parts.groupby("lang"):
-        count[name] = part["n"].sum()
-        mean[name] = np.sum(part["first"].tolist(), axis=0) / count[name]
-        spread += np.sum(part["second"].tolist(), axis=0) / count[name] - mean[name] ** 2
+        count[name] = part["n"].iloc[0]
+        mean[name] = np.asarray(part["first"].iloc[0]) / count[name]
+        spread += np.asarray(part["second"].iloc[0]) / count[name] - mean[name] ** 2
     names = [n for n in names if n in mean]
     means, codes = np.array([mean[n] for n in names]), codewords(len(names))
     # Each bit: the direction between the means of its two sides, features scaled by their spread.

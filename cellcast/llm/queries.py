@@ -85,7 +85,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048, 4,096 or 8,192 tokens."""
-    return packing.pack_documents(documents(spark, data_dir))
+    return packing.pack_documents(documents(spark, data_dir), byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"]))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _pattern(host: Column, path: Column) -> Column:
     def literal(text: Column) -> Column:
         return F.regexp_replace(text, r"([^\p{L}\p{N}/])", r"\\$1")
 
-    return F.concat(F.lit(r"(?s)^([^/]*\.)?"), literal(host), F.regexp_replace(literal(path), r"\\\*", ".*"))
+    return F.concat(F.lit(r"(?s)^([^/]*\.)?"), literal(host), F.lit("(?=/|$)"), F.regexp_replace(literal(path), r"\\\*", ".*"))
 
 
 def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_unary_counts_bound_the_bit_distance(distance):
     a = rng.integers(0, 1 << 63, 200).astype("u8")
     b = a ^ np.array([sum(1 << int(i) for i in rng.choice(63, distance, replace=False)) for _ in a], dtype="u8")
     assert (np.bitwise_count(simhash._unary_counts(a) ^ simhash._unary_counts(b)) <= distance).all()
+
+
+def test_common_and_rare_copies_are_marked_alike(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "if(id < 900, 'very common', concat('pair ', id div 2)) as text")
+    rows = exact_dedup.mark_duplicates(docs).collect()
+    assert len(rows) == 4000
+    for r in rows:
+        first, size = (0, 900) if r.doc_id < 900 else (r.doc_id - r.doc_id % 2, 2)
+        assert (r.keep_id, r.group_size, r.kept) == (first, size, r.doc_id == first)

@@ -1,8 +1,12 @@
+import os
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellcast.llm import hilbert, packing
+from cellcast.llm import byte_bpe, hilbert, packing
 from cellcast.llm.url_rules import judge_urls
 
 
@@ -42,10 +46,40 @@ def test_packed_documents_fill_their_sequences_without_overlap(spark):
     assert sum(own[0][2] for own in bins.values()) <= 1.05 * sum(s or 0 for s in sizes.values())
 
 
-def test_texts_are_packed_by_words_and_an_end_mark(odd_docs, no_docs):
-    rows = packing.pack_documents(odd_docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
-    assert {r.doc_id: r.n for r in rows} == {1: 36, 2: 18, 3: 1, 4: 1, 5: 3, 6: 30_001, 7: 30_002, 8: 16, 9: 7, 10: 1}
-    assert packing.pack_documents(no_docs).count() == 0
+def plain_best_fit(lengths, capacity):
+    """Best-fit decreasing, one document at a time."""
+    bins = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [b for b in bins if capacity - sum(b) >= length]
+        if fitting:
+            min(fitting, key=lambda b: capacity - sum(b)).append(length)
+        else:
+            bins.append([length])
+    return sorted(map(tuple, bins))
+
+
+def test_plans_equal_plain_best_fit_decreasing():
+    draw = random.Random(4)
+    for _ in range(300):
+        capacity = draw.randint(5, 60)
+        lengths = [min(capacity, 1 + int(draw.expovariate(3 / capacity))) for _ in range(draw.randint(0, 80))]
+        bins = {}
+        for length, first, last, start, each, _, _ in packing.plan_bins(Counter(lengths), (capacity,)):
+            for i in range(last - first + 1):
+                bins.setdefault(start + i // each, []).append(length)
+        assert sorted(tuple(b) for b in bins.values()) == plain_best_fit(lengths, capacity)
+
+
+def test_texts_are_packed_by_tokens_and_an_end_mark(odd_docs, no_docs):
+    ranks = byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"])
+    tokens = {r.doc_id: len(r.ids) // 4 + 1 for r in byte_bpe.encode_and_decode(odd_docs, ranks).collect()}
+    rows = packing.pack_documents(odd_docs, ranks)
+    # Document 1 is there twice; its rows have numbers of their own.
+    found = rows.groupBy("doc_id", "row").agg(F.sum("length").alias("n")).collect()
+    assert sorted((r.doc_id, r.n) for r in found) == sorted([*tokens.items(), (1, tokens[1])])
+    bins = rows.groupBy("bin_id").agg(F.sum("length").alias("n"), F.first("capacity").alias("capacity")).collect()
+    assert all(r.n <= r.capacity for r in bins)
+    assert packing.pack_documents(no_docs, ranks).count() == 0
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -60,6 +94,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://a.com": ("a.com", "", None, "allow"),
         "http://b.net/ads/1.html": ("b.net", "/ads/1.html", "net/ads*.html", "block"),
         "https://x.org?u=http://a.com/x/": ("x.org", "", "org", "block"),
+        "https://org/": ("org", "/", "org", "block"),
+        "https://org.example/a": ("org.example", "/a", None, "allow"),
         "no address": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

@@ -93,3 +93,11 @@ def test_codewords_differ_widely(languages):
     codes = language_id.codewords(languages)
     gaps = [(a != b).sum() for i, a in enumerate(codes) for b in codes[:i]]
     assert min(gaps) >= codes.shape[1] / 2
+
+
+@pytest.mark.parametrize("many", [1, 5])
+def test_a_few_labelled_texts_are_enough_to_fit(spark, many):
+    docs = spark.createDataFrame([(i, ["en", "de"][i % 2], ["the house", "das Haus"][i % 2]) for i in range(many)], "doc_id long, lang string, text string")
+    model = language_id.fit(docs)
+    found = docs.select("lang", language_id.language(F.col("text"), model).alias("found")).collect()
+    assert all(r.found.lang_pred == r.lang for r in found)
