@@ -6,10 +6,12 @@ and read again as the next stage's documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcast.llm import exact_dedup, language_id, packing, simhash
+from cellcast.llm import byte_bpe, exact_dedup, language_id, packing, simhash
 from cellcast.llm.common import documents, stored
 
 
@@ -36,7 +38,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place all remaining documents in training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"]))
 
 
 STAGES = [
