@@ -43,6 +43,25 @@ def global_stats(train: DataFrame) -> DataFrame:
     )
 
 
+def moments(train: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, count, mean, m2) of the non-null target, from which ``pooled`` gives coarser groups; m2 is the sum of squared deviations."""
+    y = target()
+    return train.groupBy(*keys).agg(
+        F.count(y).alias("count"), F.avg(y).alias("mean"), (F.var_pop(y) * F.count(y)).alias("m2"),
+    )
+
+
+def pooled(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, count, mean, std) of the groups that ``moments`` rows belong to; without keys, one row."""
+    n, mean = F.col("count"), F.col("mean")
+    whole = parts.groupBy(*keys).agg(F.sum("count").alias("_n"), F.sum(n * mean).alias("_sum")).withColumn("_mean", F.try_divide("_sum", "_n"))
+    parts = parts.join(whole, keys) if keys else parts.crossJoin(F.broadcast(whole))
+    squares = F.sum(F.col("m2") + n * (mean - F.col("_mean")) ** 2)
+    return parts.groupBy(*keys).agg(F.first("_n").alias("count"), F.first("_mean").alias("mean"), squares.alias("_m2")).select(
+        *keys, "count", "mean", F.when(n > 1, F.sqrt(F.col("_m2") / (n - 1))).alias("std")
+    )
+
+
 def cell_hour_profile(train: DataFrame, key: str = "geohash", hour: str = "hour") -> DataFrame:
     """(key, hour, mean, rows) per non-null (key, hour) of train rows."""
     return (

@@ -98,7 +98,7 @@ SELECT run, "check", observed = expected AS passed, CAST(observed AS BIGINT) AS
 
 def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str,
                           single_file: bool = True) -> DataFrame:
-    """Check an aligned (position, Index, demand) table and write an ordered CSV.
+    """Check an aligned (position, Index, demand) table and write all of it but position as an ordered CSV.
 
     The sort is distributed (range partitioning); ``single_file`` then funnels
     the ordered partitions through one writer task to produce one file, as a
@@ -107,12 +107,12 @@ def write_prediction_file(aligned: DataFrame, template: DataFrame, out_path: str
     ChecksFailed (writing nothing) when a check fails, and never replaces an
     existing ``out_path``.  Returns the report.
     """
-    out = aligned.select("position", "Index", "demand")
-    report = output_checks(out, template, [c for c in out.columns if c != "position"]).cache()
+    written = [c for c in aligned.columns if c != "position"]
+    report = output_checks(aligned, template, written).cache()
     failed = report.where(~F.col("passed")).collect()
     if failed:
         raise ChecksFailed("output checks failed: " + ", ".join(f"{r.check}={r.observed}" for r in failed))
-    ordered = out.orderBy("position").select("Index", "demand")
+    ordered = aligned.orderBy("position").select(written)
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.option("header", True).csv(out_path)

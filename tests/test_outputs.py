@@ -43,6 +43,13 @@ def test_nothing_is_written_after_a_failed_check(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_file_with_another_column_is_not_written(spark, tmp_path):
+    aligned, template = _aligned(spark, [0.1, 0.2])
+    with pytest.raises(ChecksFailed, match="columns"):
+        write_prediction_file(aligned.withColumn("run", F.lit("a")), template, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_existing_prediction_file_is_not_replaced(spark, tmp_path):
     aligned, template = _aligned(spark, [0.1, 0.2])
     write_prediction_file(aligned, template, str(tmp_path / "out"))

@@ -68,3 +68,19 @@ def test_out_of_fold_mean_is_exactly_the_same_whatever_a_row_holds_itself(spark)
         return {r.Index: r.oof for r in ts.out_of_fold_mean(train, train, ["geohash"], "oof").collect()}[4]
 
     assert own(0.1) == own(0.9) == 0.5
+
+
+def test_pooled_moments_equal_direct_statistics(spark):
+    rows = [dict(Index=i, geohash="abc"[i % 3], day=i % 4, demand=None if i % 5 == 0 else 0.7 if i % 3 == 1 else (i * 37 % 100) / 100) for i in range(90)]
+    rows += [dict(Index=90, geohash="d", demand=None), dict(Index=91, geohash="e", demand=0.5), dict(Index=92, demand=float("nan"))]
+    train = train_rows(spark, rows)
+    parts = ts.moments(train, ["geohash", "day"])
+    direct = {r.geohash: r for r in ts.cell_stats(train).collect()}
+    found = {r.geohash: r for r in ts.pooled(parts.where("geohash is not null"), ["geohash"]).collect()}
+    assert found.keys() == direct.keys()
+    for key, r in direct.items():
+        assert found[key]["count"] == r["count"]
+        assert (found[key].mean, found[key].std) == (r.mean and pytest.approx(r.mean), r.std if r.std is None else pytest.approx(r.std, abs=1e-12))
+    whole, plain = ts.pooled(parts, []).first(), ts.global_stats(train).first()
+    assert (whole["count"], whole.mean, whole.std) == (plain.rows, pytest.approx(plain.mean), pytest.approx(plain.std))
+    assert ts.pooled(parts.where("false"), []).first().mean is None
