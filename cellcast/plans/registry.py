@@ -94,3 +94,7 @@ ORACLES.update({
     "raw_observation_read": (cleaning.raw_observation_read, cleaning.RAW_OBSERVATION_READ_SQL),
     "fitted_state_save": (features.fitted_state_save, features.FITTED_STATE_SAVE_SQL),
 })
+
+from cellcast.plans import drift
+
+ORACLES.update({"input_drift": (drift.input_drift, drift.INPUT_DRIFT_SQL)})
