@@ -98,3 +98,10 @@ ORACLES.update({
 from cellcast.plans import drift
 
 ORACLES.update({"input_drift": (drift.input_drift, drift.INPUT_DRIFT_SQL)})
+
+from cellcast.plans import point_in_time, zones
+
+ORACLES.update({
+    "point_in_time_features": (point_in_time.point_in_time_features, point_in_time.POINT_IN_TIME_FEATURES_SQL),
+    "congestion_zones": (zones.congestion_zones, zones.CONGESTION_ZONES_SQL),
+})
