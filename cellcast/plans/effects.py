@@ -38,8 +38,8 @@ def effects(train: DataFrame, direct_terms: int = DIRECT_TERMS) -> DataFrame:
     """
     spark = train.sparkSession
     finite = F.abs("demand") < float("inf")
-    degrees = to_number(F.col("Temperature"))
-    used = with_clock(train).where(finite).select("demand", row_terms().alias("terms"), F.when(F.abs(degrees) < float("inf"), degrees).alias("degrees"))
+    used = with_clock(train).where(finite).select("demand", row_terms().alias("terms"), to_number(F.col("Temperature")).alias("degrees"))
+    used = used.withColumn("degrees", F.when(F.abs("degrees") < float("inf"), F.col("degrees")))
     path = new_work_dir(spark, "effect_terms")
     used.write.parquet(path)
     used = spark.read.parquet(path)

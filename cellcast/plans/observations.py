@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cellcast.functions.clock import parse_clock
 from cellcast.functions.geohash import is_decodable
-from cellcast.operators.versions import merge_observations
 from cellcast.plans.common import SQL_ROWS, sql_geo_valid, sql_sod
 from cellcast.session import new_work_dir
-from cellcast.sources.observations import OBSERVATION_COLUMNS, read_feed, read_test, read_train
-from cellcast.sources.store import SnapshotTable
+from cellcast.sources.observations import OBSERVATION_COLUMNS, OBSERVATION_FIELDS, read_feed, read_test, read_train
+from cellcast.sources.store import KEYS_A_PART, KeyedTable
 
 # Validation rules in the sorted order they are reported.
 RULES = ("clock", "day", "demand", "geohash")
@@ -102,7 +101,7 @@ SELECT Index, any_value(geohash) AS geohash, any_value(day) AS day, any_value(ti
 FROM demand_train GROUP BY Index
 """
 
-STORE_COLUMNS = OBSERVATION_COLUMNS + ["source", "version_at", "version_msg"]
+STORE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_FIELDS) + ", source string, version_at timestamp, version_msg bigint"
 
 
 def initial_store(train: DataFrame) -> DataFrame:
@@ -129,17 +128,18 @@ def upsert(store: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def observation_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def observation_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, width: int = KEYS_A_PART) -> DataFrame:
     """Merge observation_feed into the stored training observations by Index.
 
-    The store is a snapshot table; seeding and merging are idempotent, so a
-    rerun after a stop applies no message twice.
+    The merge reads and rewrites only the parts of the store that hold an
+    Index of the feed (``width`` Index values each).  Seeding and merging are
+    idempotent, so a rerun after a stop applies no message twice.
     """
-    store = SnapshotTable(spark, store_dir or new_work_dir(spark, "observation_store"))
+    store = KeyedTable(spark, store_dir or new_work_dir(spark, "observation_store"), "Index", STORE_SCHEMA, width)
     if not store.exists():
         store.write(initial_store(read_train(spark, data_dir)), version=0)
-    merged = upsert(store.read(), read_feed(spark, data_dir))
-    store.write(merged)
+    feed = read_feed(spark, data_dir)
+    store.write(upsert(store.read(touched_by=feed), feed))
     return store.read().select(*OBSERVATION_COLUMNS, "source", "version_at")
 
 
@@ -152,8 +152,3 @@ UNION ALL
 SELECT Index, geohash, day, timestamp, demand, RoadType, Weather, lanes, LargeVehicles, Landmarks, Temperature,
   'train', NULL FROM t WHERE Index NOT IN (SELECT Index FROM f)
 """
-
-
-def merged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every Index after merging the feed (not stored)."""
-    return merge_observations(dedupe_observations(read_train(spark, data_dir)).drop("copies"), read_feed(spark, data_dir))
