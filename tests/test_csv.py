@@ -11,6 +11,7 @@ from cellcast.plans.features import build_features, column_report, feature_csv_e
 from cellcast.sources.observations import (
     TRAIN_SCHEMA,
     read_csv_table,
+    read_csv_text,
     read_raw_observations,
     read_test,
     read_train,
@@ -86,3 +87,12 @@ def test_csv_export_reports_what_the_features_hold(spark, sf001):
         if kind != "string":
             assert r.missing == column.isna().sum()
             assert r["mean"] == pytest.approx(column.mean()), name
+
+
+def test_one_task_writes_several_csv_files_of_limited_length(spark):
+    rows = spark.range(35).select("id", F.lit('a "quoted"\nline').alias("text")).coalesce(1)
+    folder = tempfile.mkdtemp(prefix="csv-") + "/rows"
+    write_csv_table(rows, folder, rows_a_file=10)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 4
+    found = read_csv_text(spark, folder).collect()
+    assert sorted((int(r.id), r.text) for r in found) == [(i, 'a "quoted"\nline') for i in range(35)]
