@@ -76,3 +76,11 @@ def test_scans_read_only_needed_columns_with_filters_pushed(spark, data_root):
     for line in scans:
         assert "ReadSchema: struct<geohash:string,day:int,demand:double>" in line
         assert "IsNotNull(geohash)" in line and "IsNotNull(day)" in line
+
+
+def test_feature_csv_of_one_task_is_written_in_several_files(spark):
+    state = features.FeatureState(spark, "", {})
+    path = tempfile.mkdtemp(prefix="features-") + "/csv"
+    features.write_feature_csv(spark.range(100_001).coalesce(1), state, path)
+    sizes = [spark.read.csv(f"{path}/{name}", header=True).count() for name in os.listdir(path) if name.endswith(".csv")]
+    assert max(sizes) <= 100_000 and sum(sizes) == 100_001
