@@ -14,6 +14,7 @@ from cellcast.functions import (
     time_bin,
     to_number,
 )
+from cellcast.streaming.feed import with_event_time
 
 
 def _one_col(spark, values, expr, dtype="string"):
@@ -138,3 +139,9 @@ def test_a_hash_of_450_characters_decodes_like_its_beginning(spark):
     short, long = [r["box"] for r in rows.select(decode_geohash(F.col("cell")).alias("box")).collect()]
     assert long["latitude"] == pytest.approx(short["latitude"], abs=1e-6)
     assert long["longitude"] == pytest.approx(short["longitude"], abs=1e-6)
+
+
+def test_clock_text_is_matched_once_for_all_its_fields(spark):
+    text = spark.createDataFrame([(1, "07:05:09")], "day int, timestamp string")
+    plan = with_event_time(text)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("RLIKE") == 1
