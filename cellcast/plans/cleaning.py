@@ -154,26 +154,22 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row/column counts, nulls, distinct values and top-5 text values per column.
 
-    Columns are unpivoted to (column, value) and counted in one aggregation;
-    the top-5 filter is a ranked window that Spark limits per partition
-    before the shuffle.
+    Columns are unpivoted to (place, value) and counted in one aggregation;
+    a number stands for table and column there, as tasks hold a key for each
+    distinct value.  The top-5 filter is a ranked window that Spark limits per
+    partition before the shuffle.
     """
-    parts = []
+    parts, places = [], []
     for table, df in (("demand_train", read_train(spark, data_dir)), ("demand_test", read_test(spark, data_dir))):
-        text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-        cols = df.columns
-        long = df.select(
-            F.explode(
-                F.array(*[
-                    F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                             F.lit(c in text).alias("is_text"))
-                    for c in cols
-                ])
-            ).alias("kv")
-        ).select("kv.*")
-        parts.append(long.withColumn("table", F.lit(table)).withColumn("columns", F.lit(len(cols))))
-    long = parts[0].unionByName(parts[1])
-    counts = long.groupBy("table", "column", "columns", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+        values = []
+        for c, kind in df.dtypes:
+            values.append(F.struct(F.lit(len(places)).alias("place"), F.col(c).cast("string").alias("value")))
+            places.append(F.struct(
+                F.lit(table).alias("table"), F.lit(c).alias("column"), F.lit(len(df.columns)).alias("columns"), F.lit(kind == "string").alias("is_text"),
+            ))
+        parts.append(df.select(F.inline(F.array(*values))))
+    counts = parts[0].unionByName(parts[1]).groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.array(*places)[F.col("place")].alias("of"), "value", "n").select("of.*", "value", "n")
     summary = counts.groupBy("table", "column", "columns").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),

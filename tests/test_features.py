@@ -1,9 +1,10 @@
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
-from cellcast.plans import features, history
+from cellcast.plans import cleaning, features, history
 from cellcast.plans.common import observation_rows
 from tests.oracle import rows_of_spark
 
@@ -84,3 +85,8 @@ def test_feature_csv_of_one_task_is_written_in_several_files(spark):
     features.write_feature_csv(spark.range(100_001).coalesce(1), state, path)
     sizes = [spark.read.csv(f"{path}/{name}", header=True).count() for name in os.listdir(path) if name.endswith(".csv")]
     assert max(sizes) <= 100_000 and sum(sizes) == 100_001
+
+
+def test_column_profile_counts_by_number_and_value_alone(spark, sf001):
+    plan = _plan(cleaning.column_profile(spark, sf001))
+    assert re.search(r"HashAggregate\(keys=\[place#\d+, value#\d+\], functions=\[partial_count", plan)
