@@ -79,6 +79,14 @@ def test_scans_read_only_needed_columns_with_filters_pushed(spark, data_root):
         assert "IsNotNull(geohash)" in line and "IsNotNull(day)" in line
 
 
+def test_rows_are_joined_before_their_features_are_worked_out(spark, sf001):
+    rows = observation_rows(spark, sf001)
+    state = features.FeatureState.fit(spark, rows, tempfile.mkdtemp(prefix="state-"))
+    plan = state.transform(rows)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan[:plan.index("Join ")], plan[plan.index("Join "):]
+    assert "SIN(" in above and "SIN(" not in below
+
+
 def test_feature_csv_of_one_task_is_written_in_several_files(spark):
     state = features.FeatureState(spark, "", {})
     path = tempfile.mkdtemp(prefix="features-") + "/csv"
